@@ -25,9 +25,9 @@ TWO_DIGIT_YEAR_PIVOT = 2050
 
 def parse_catalog_date(c: str | Column) -> Column:
     t = F.trim(F.col(c) if isinstance(c, str) else c)
-    iso = F.when(t.rlike(ISO_DATE), F.try_to_date(F.regexp_extract(t, ISO_DATE, 1), F.lit("yyyy-M-d")))
-    day_first = F.when(t.rlike(DAY_FIRST), F.try_to_date(t, F.lit("d-M-yyyy")))
-    short = F.try_to_date(t, F.lit("M/d/yy"))
+    iso = F.when(t.rlike(ISO_DATE), F.try_to_date(F.regexp_extract(t, ISO_DATE, 1), "yyyy-M-d"))
+    day_first = F.when(t.rlike(DAY_FIRST), F.try_to_date(t, "d-M-yyyy"))
+    short = F.try_to_date(t, "M/d/yy")
     short = F.when(F.year(short) >= TWO_DIGIT_YEAR_PIVOT, F.add_months(short, -1200)).otherwise(short)
     month_first = F.when(t.rlike(MONTH_FIRST_SHORT_YEAR), short)
     return F.coalesce(iso, day_first, month_first)
