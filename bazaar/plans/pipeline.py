@@ -1,0 +1,107 @@
+"""Pipeline runs: provisioning the layers and the end-to-end medallion refresh.
+
+``medallion_refresh`` runs Bronze loads, the Bronze audit, the Silver rebuild, the Gold
+table and the sign-off. Each finished stage is recorded in the lake's manifest under the
+run's load time, so rerunning the same load time after a stop resumes at the first
+unfinished stage; stages write new table versions, so a rerun never duplicates rows.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from bazaar.plans.audits import bronze_quality_report
+from bazaar.plans.gold import gold_behavior
+from bazaar.plans.reconcile import gold_signoff
+from bazaar.plans.silver import SILVER_JOBS, load_silver, read_silver
+from bazaar.schemas import ALL_TABLES
+from bazaar.sources.bronze import default_load_ts, load_bronze, new_version, read_bronze
+from bazaar.sources.raw import raw_table
+from bazaar.sources.storage import Lake, version_for
+
+LAYERS = ("bronze", "silver", "gold")
+
+
+def silver_schema(spec) -> T.StructType:
+    """Silver keeps Bronze's columns; the conversion flag becomes an int and the catalog
+    date a date."""
+    changed = {"is_converted": T.IntegerType(), "date_added": T.DateType()}
+    return T.StructType([T.StructField(c, changed.get(c, t), True) for c, t in spec.columns])
+
+
+def provision_layers(spark: SparkSession, root: str | None = None, reset: bool = False) -> DataFrame:
+    """Create the Bronze and Silver namespaces with their twelve empty typed tables and
+    the Gold namespace. Existing tables are kept unless ``reset`` is asked for, in which
+    case an empty version becomes current (earlier versions stay on storage)."""
+    lake = Lake(spark, root)
+    rows = []
+    for layer in ("bronze", "silver"):
+        for spec in ALL_TABLES:
+            schema = spec.schema if layer == "bronze" else silver_schema(spec)
+            if lake.exists(layer, spec.name) and not reset:
+                rows.append((layer, spec.name, len(schema), "kept"))
+                continue
+            empty = spark.createDataFrame([], schema)
+            if layer == "bronze":
+                empty = empty.selectExpr("*", "CAST(NULL AS STRING) AS _reason", "CAST(NULL AS BIGINT) AS _rows",
+                                         "'accepted' AS _status").limit(0)
+                lake.write(empty, layer, spec.name, new_version(dt.datetime.now()), partition_by=["_status"])
+            else:
+                lake.write(empty, layer, spec.name, new_version(dt.datetime.now()))
+            rows.append((layer, spec.name, len(schema), "reset" if reset else "created"))
+    rows.append(("gold", "behavior", 19, "view"))
+    return spark.createDataFrame(rows, "layer string, table_name string, columns int, status string")
+
+
+def provision_layers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provision the lake named by the session (the landing folder is not read)."""
+    return provision_layers(spark)
+
+
+def _stage_done(lake: Lake, run: str, stage: str) -> bool:
+    return lake.current_version("runs", f"{run}/{stage}") is not None
+
+
+def _mark(lake: Lake, run: str, stage: str) -> None:
+    lake.commit("runs", f"{run}/{stage}", "done")
+
+
+def medallion_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
+                      load_ts: dt.datetime | None = None) -> DataFrame:
+    """Raw tables to Bronze, audits, Silver, Gold and reconciliation; returns the Gold
+    sign-off verdicts (check_name, expected, actual, status)."""
+    lake = Lake(spark, root)
+    load_ts = load_ts or default_load_ts()
+    run = f"medallion-{version_for(load_ts)}"
+    if not _stage_done(lake, run, "bronze"):
+        results = load_bronze(spark, {s.name: raw_table(spark, source_dir, s.name) for s in ALL_TABLES}, lake, load_ts)
+        failed = [r for r in results if r.status != "SUCCEEDED"]
+        if failed:
+            raise RuntimeError(f"bronze load failed for {[r.table_name for r in failed]}: {failed[0].error}")
+        _mark(lake, run, "bronze")
+    bronze = {s.name: read_bronze(lake, s.name) for s in ALL_TABLES}
+    if not _stage_done(lake, run, "audit"):
+        lake.write(bronze_quality_report(bronze).coalesce(1), "reports", "bronze_quality", new_version(load_ts))
+        _mark(lake, run, "audit")
+    if not _stage_done(lake, run, "silver"):
+        load_silver(spark, lake, load_ts)
+        _mark(lake, run, "silver")
+    if not _stage_done(lake, run, "gold"):
+        lake.write(gold_behavior({s.name: read_silver(lake, s.name) for s in ALL_TABLES}), "gold", "behavior",
+                   new_version(load_ts))
+        _mark(lake, run, "gold")
+    if not _stage_done(lake, run, "signoff"):
+        report = gold_signoff(bronze["interaction_info"], bronze["purchase_info"], lake.read("gold", "behavior"))
+        lake.write(report.coalesce(1), "reports", "gold_signoff", new_version(load_ts))
+        _mark(lake, run, "signoff")
+    return lake.read("reports", "gold_signoff")
+
+
+def medallion_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return medallion_refresh(spark, source_dir)
+
+
+__all__ = ["LAYERS", "SILVER_JOBS", "medallion_refresh", "provision_layers"]
