@@ -160,6 +160,41 @@ def read_quarantine(lake: Lake, table: str) -> DataFrame:
             .select(*spec.column_names, F.col("_reason").alias("reject_reason"), F.col("_rows").alias("rows")))
 
 
+# ---------------------------------------------------------------- reference SQL
+
+_GUID_SQL = "[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}"
+
+
+def accepted_rows_sql(spec: TableSpec, load_ts: str | None = None) -> str:
+    """DuckDB SQL for the rows a Bronze load accepts from the raw view ``spec.name``;
+    ``load_ts`` is a timestamp literal for the load-time defaults."""
+    cols = [f"upper({c}) AS {c}" if c in spec.all_ids else c for c in spec.column_names]
+    valid = [f"{spec.key} IS NOT NULL AND regexp_full_match({spec.key}, '{_GUID_SQL}')"]
+    valid += [f"({c} IS NULL OR regexp_full_match({c}, '{_GUID_SQL}'))" for c in spec.id_columns]
+    valid += [f"{c} IS NOT NULL" for c in spec.required]
+    valid += [f"coalesce(length({c}) <= {w}, true)" for c, w in spec.widths.items()]
+    if "rating" in spec.column_names:
+        valid.append("rating BETWEEN 0 AND 255")
+    out = []
+    for c in spec.column_names:
+        if c in spec.load_time_defaults:
+            out.append(f"coalesce({c}, TIMESTAMP '{load_ts}') AS {c}")
+        elif c in spec.rating_default:
+            out.append(f"coalesce({c}, 0.0) AS {c}")
+        else:
+            out.append(c)
+    return f"""
+WITH d AS (SELECT DISTINCT {', '.join(cols)}, ({' AND '.join(valid)}) AS _valid FROM {spec.name}),
+k AS (SELECT {spec.key} FROM d GROUP BY {spec.key} HAVING count(*) = 1)
+SELECT {', '.join(out)} FROM d JOIN k USING ({spec.key}) WHERE _valid
+"""
+
+
+LOAD_BRONZE_USERS_SQL = accepted_rows_sql(BY_NAME["user_info"])
+LOAD_BRONZE_PRODUCTS_SQL = accepted_rows_sql(BY_NAME["product_info"])
+LOAD_BRONZE_PURCHASES_SQL = accepted_rows_sql(BY_NAME["purchase_info"])
+
+
 # ---------------------------------------------------------------- jobs over a landing folder
 
 def _load_one(spark: SparkSession, source_dir: str, table: str, root: str | None,
