@@ -53,9 +53,17 @@ def new_version(load_ts: dt.datetime) -> str:
     return f"{version_for(load_ts)}-{uuid.uuid4().hex[:8]}"
 
 
-def reject_reason(spec: TableSpec) -> F.Column:
-    """All schema violations of a row joined by '; ', or NULL for a valid row."""
-    checks = [F.when(F.col(spec.key).isNull() | ~is_guid(spec.key), F.lit(f"{spec.key} is not a GUID"))]
+def reject_reason(spec: TableSpec, columns: list[str] | None = None) -> F.Column:
+    """All schema violations of a row joined by '; ', or NULL for a valid row. Rows
+    read from CSV also carry their conversion failures and malformed lines."""
+    columns = columns or []
+    checks = []
+    if "_malformed" in columns:
+        checks.append(F.when(F.col("_malformed").isNotNull(), F.lit("malformed record")))
+    if "_conversion_errors" in columns:
+        checks.append(F.when(F.col("_conversion_errors").isNotNull(),
+                             F.concat(F.lit("not convertible: "), F.col("_conversion_errors"))))
+    checks += [F.when(F.col(spec.key).isNull() | ~is_guid(spec.key), F.lit(f"{spec.key} is not a GUID"))]
     checks += [F.when(F.col(c).isNotNull() & ~is_guid(c), F.lit(f"{c} is not a GUID")) for c in spec.id_columns]
     checks += [F.when(F.col(c).isNull(), F.lit(f"{c} is missing")) for c in spec.required]
     checks += [F.when(F.length(c) > w, F.lit(f"{c} exceeds {w} characters")) for c, w in spec.widths.items()]
@@ -67,7 +75,7 @@ def reject_reason(spec: TableSpec) -> F.Column:
 def normalized(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Declared columns with ids upper-cased, plus ``_reason``."""
     cols = [(F.upper(F.col(c)) if c in spec.all_ids else F.col(c)).cast(t).alias(c) for c, t in spec.columns]
-    return raw.select(*cols).withColumn("_reason", reject_reason(spec))
+    return raw.select(*cols, reject_reason(spec, raw.columns).alias("_reason"))
 
 
 def _with_defaults(df: DataFrame, spec: TableSpec, load_ts: dt.datetime) -> DataFrame:
