@@ -37,7 +37,7 @@ def provision_layers(spark: SparkSession, root: str | None = None, reset: bool =
     the Gold namespace. Existing tables are kept unless ``reset`` is asked for, in which
     case an empty version becomes current (earlier versions stay on storage)."""
     lake = Lake(spark, root)
-    rows = []
+    rows, commits = [], []
     for layer in ("bronze", "silver"):
         for spec in ALL_TABLES:
             schema = spec.schema if layer == "bronze" else silver_schema(spec)
@@ -45,13 +45,18 @@ def provision_layers(spark: SparkSession, root: str | None = None, reset: bool =
                 rows.append((layer, spec.name, len(schema), "kept"))
                 continue
             empty = spark.createDataFrame([], schema)
+            version = new_version(dt.datetime.now())
+            path = lake.version_path(layer, spec.name, version)
             if layer == "bronze":
                 empty = empty.selectExpr("*", "CAST(NULL AS STRING) AS _reason", "CAST(NULL AS BIGINT) AS _rows",
                                          "'accepted' AS _status").limit(0)
-                lake.write(empty, layer, spec.name, new_version(dt.datetime.now()), partition_by=["_status"])
+                empty.write.mode("overwrite").partitionBy("_status").parquet(path)
             else:
-                lake.write(empty, layer, spec.name, new_version(dt.datetime.now()))
+                empty.write.mode("overwrite").parquet(path)
+            commits.append((layer, spec.name, version))
             rows.append((layer, spec.name, len(schema), "reset" if reset else "created"))
+    if commits:
+        lake.commit_many(commits)
     rows.append(("gold", "behavior", 19, "view"))
     return spark.createDataFrame(rows, "layer string, table_name string, columns int, status string")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import conversion_flag, country_name, parse_catalog_date, sentence_case, strip_spaces
@@ -110,12 +110,14 @@ def load_silver(spark: SparkSession, lake: Lake, load_ts: dt.datetime | None = N
     for spec in ALL_TABLES:
         version = new_version(load_ts or dt.datetime.now())
         path = lake.version_path("silver", spec.name, version)
+        written = Observation(f"silver_{spec.name}_{version}")
         try:
-            SILVER_JOBS[spec.name](read_bronze(lake, spec.name)).write.mode("overwrite").parquet(path)
+            (SILVER_JOBS[spec.name](read_bronze(lake, spec.name)).observe(written, F.count(F.lit(1)).alias("rows"))
+             .write.mode("overwrite").parquet(path))
             lake.commit("silver", spec.name, version)
         except Exception as exc:
             raise RuntimeError(f"silver load of {spec.name} failed: {exc}") from exc
-        rows.append((spec.name, spark.read.parquet(path).count()))
+        rows.append((spec.name, written.get["rows"]))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 

@@ -27,7 +27,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import is_guid
@@ -103,7 +103,9 @@ def stage_bronze(raw: DataFrame, spec: TableSpec, load_ts: dt.datetime) -> DataF
               .select(*[F.col("_lo")[c].alias(c) for c in cols], F.col("_lo")["_reason"].alias("_reason"), "_rows"))
     single = single.withColumn("_status", F.when(F.col("_reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)))
 
-    conflicted_keys = per_key.filter(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(spec.key)
+    # Same aggregate as above (all three functions referenced), so the shuffle is shared.
+    conflicted_keys = (per_key.filter((F.col("_rows") > 0) & ~F.col("_lo").eqNullSafe(F.col("_hi")))
+                       .select(spec.key))
     conflicted = (cand.join(conflicted_keys, spec.key, "left_semi")
                   .groupBy(*cols, "_reason").agg(F.count(F.lit(1)).alias("_rows"))
                   .select(*cols, F.coalesce("_reason", F.lit(CONFLICT_REASON)).alias("_reason"), "_rows",
@@ -140,13 +142,14 @@ def load_bronze_table(raw: DataFrame, spec: TableSpec, lake: Lake, load_ts: dt.d
     started = time.monotonic()
     version = new_version(load_ts)
     path = lake.version_path("bronze", spec.name, version)
-    stage_bronze(raw, spec, load_ts).write.mode("overwrite").partitionBy("_status").parquet(path)
-    counts = {r["_status"]: (r["n"], r["rows"]) for r in
-              lake.spark.read.parquet(path).groupBy("_status")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("_rows").alias("rows")).collect()}
-    loaded = counts.get(ACCEPTED, (0, 0))[0]
-    rejected = counts.get(REJECTED, (0, 0))[0]
-    read = sum(v[1] for v in counts.values())
+    counts = Observation(f"bronze_{spec.name}_{version}")
+    staged = stage_bronze(raw, spec, load_ts).observe(
+        counts, F.count_if(F.col("_status") == ACCEPTED).alias("loaded"),
+        F.count_if(F.col("_status") == REJECTED).alias("rejected"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("read"))
+    staged.write.mode("overwrite").partitionBy("_status").parquet(path)
+    metrics = counts.get
+    loaded, rejected, read = metrics["loaded"], metrics["rejected"], metrics["read"]
     if max_rejects is not None and rejected > max_rejects:
         raise LoadRejected(f"{spec.name}: {rejected} rejected rows exceed the limit of {max_rejects}")
     lake.commit("bronze", spec.name, version)

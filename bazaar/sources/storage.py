@@ -8,9 +8,11 @@ readers always resolve the newest committed version. A reader therefore sees eit
 previous table or the complete new one, never a mix, and a failed load keeps the
 previous version current.
 
-Versions derived from a load timestamp are deterministic, so rerunning a stopped run
-with the same load time rewrites the same folder and re-commits it; nothing is
-duplicated. Old versions are kept (nothing here deletes data).
+Each attempt writes a fresh folder named after its load time (plus a short random
+suffix), so a rerun never overwrites the version readers are using; rerunning a stopped
+run with the same load time writes the same rows again and switches to them, so nothing
+is duplicated. Old versions are kept (nothing here deletes data). The manifest is read
+once per ``Lake`` object; the one-row-per-commit appends keep it small.
 
 The root comes from the session setting ``bazaar.lake.root`` or, when that is unset,
 from a ``bazaar-lake`` folder under the cluster's ``spark.checkpoint.dir``, which is
@@ -55,6 +57,22 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or lake_root(spark)).rstrip("/")
+        self._snapshot: dict[tuple[str, str], str] | None = None
+
+    def _versions(self) -> dict[tuple[str, str], str]:
+        """Current version per (layer, table): the manifest is read once per ``Lake`` and
+        then kept up to date with this instance's own commits."""
+        if self._snapshot is None:
+            try:
+                manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+                latest = (manifest.groupBy("layer", "table_name")
+                          .agg(F.max_by("version", F.struct("committed_at", "version")).alias("version")))
+                self._snapshot = {(r["layer"], r["table_name"]): r["version"] for r in latest.collect()}
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._snapshot = {}
+        return self._snapshot
 
     @property
     def manifest_path(self) -> str:
@@ -74,19 +92,23 @@ class Lake:
         return path
 
     def commit(self, layer: str, table: str, version: str) -> None:
-        row = [(layer, table, version, dt.datetime.now())]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self.commit_many([(layer, table, version)])
+
+    def commit_many(self, entries: list[tuple[str, str, str]]) -> None:
+        """Make several versions current with one manifest append."""
+        now = dt.datetime.now()
+        rows = [(layer, table, version, now) for layer, table, version in entries]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        versions = self._versions()
+        for layer, table, version in entries:
+            versions[(layer, table)] = version
+
+    def refresh(self) -> None:
+        """Forget the cached manifest, to see commits made by other writers."""
+        self._snapshot = None
 
     def current_version(self, layer: str, table: str) -> str | None:
-        try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-            row = (manifest.filter((F.col("layer") == layer) & (F.col("table_name") == table))
-                   .orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first())
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return row["version"] if row else None
+        return self._versions().get((layer, table))
 
     def current_path(self, layer: str, table: str) -> str:
         version = self.current_version(layer, table)
