@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import category_key, norm_id
+from bazaar.operators.ranking import top_k_per_group
 from bazaar.sources.raw import RawTables
 
 # Days of cover below which a product is at critical stockout risk.
@@ -142,9 +143,9 @@ def restock_priority(cover: DataFrame, purchases: DataFrame, k: int = 5) -> Data
                .agg(F.sum("total_amount").cast("decimal(20,2)").alias("revenue")))
     candidates = (cover.filter("critical").join(revenue, "product_id", "left")
                   .withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(20,2)"))))
-    ranked = candidates.withColumn("priority", F.row_number().over(
-        Window.partitionBy("category").orderBy(F.col("revenue").desc(), "product_id")))
-    return ranked.filter(F.col("priority") <= k).select("category", "priority", "product_id", "stock_quantity",
+    ranked = top_k_per_group(candidates, ["category"], [F.col("revenue").desc(), F.col("product_id")], "product_id",
+                             k, rank_col="priority")
+    return ranked.select("category", "priority", "product_id", "stock_quantity",
                                                         "days_of_cover", "revenue")
 
 

@@ -21,10 +21,11 @@ from bazaar.sources.raw import RawTables
 
 # ---------------------------------------------------------------- review_summary
 
-def review_summary(reviews: DataFrame) -> DataFrame:
-    """Review count, mean rating and the rating distribution over review rows."""
+def review_summary(reviews: DataFrame, by: list[str | F.Column] | None = None) -> DataFrame:
+    """Review count, mean rating and the rating distribution over review rows, overall
+    or per ``by`` grouping."""
     r = F.col("rating")
-    return reviews.agg(
+    return reviews.groupBy(*(by or [])).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count(r).alias("rated_reviews"),
         F.avg(r.cast("double")).alias("mean_rating"),
