@@ -7,6 +7,7 @@ rebuild is a scan-project-write that runs at the speed of the Parquet reader and
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -100,24 +101,38 @@ def read_silver(lake: Lake, table: str) -> DataFrame:
     return lake.read("silver", table)
 
 
-def load_silver(spark: SparkSession, lake: Lake, load_ts: dt.datetime | None = None) -> DataFrame:
-    """Rebuild all six Silver tables from the current Bronze tables.
+def load_silver(spark: SparkSession, lake: Lake, load_ts: dt.datetime | None = None, parallel: int = 6) -> DataFrame:
+    """Rebuild all six Silver tables from the current Bronze tables, as concurrent jobs.
 
-    Returns ``table_name`` and ``rows_written``. Any error is raised after the tables
-    already rebuilt have been committed, so they stay valid and a rerun rebuilds all six.
-    """
-    rows = []
-    for spec in ALL_TABLES:
+    Returns ``table_name`` and ``rows_written``. The tables that were rebuilt become
+    current together; if any table failed, the error is raised after that commit, so the
+    rebuilt tables stay valid and a rerun rebuilds all six."""
+
+    def one(spec) -> tuple[str, str, int]:
         version = new_version(load_ts or dt.datetime.now())
         path = lake.version_path("silver", spec.name, version)
         written = Observation(f"silver_{spec.name}_{version}")
+        (SILVER_JOBS[spec.name](read_bronze(lake, spec.name)).observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(path))
+        return spec.name, version, written.get["rows"]
+
+    for spec in ALL_TABLES:
+        lake.current_path("bronze", spec.name)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {spec.name: pool.submit(one, spec) for spec in ALL_TABLES}
+    done, errors = [], []
+    for name, future in futures.items():
         try:
-            (SILVER_JOBS[spec.name](read_bronze(lake, spec.name)).observe(written, F.count(F.lit(1)).alias("rows"))
-             .write.mode("overwrite").parquet(path))
-            lake.commit("silver", spec.name, version)
+            done.append(future.result())
         except Exception as exc:
-            raise RuntimeError(f"silver load of {spec.name} failed: {exc}") from exc
-        rows.append((spec.name, written.get["rows"]))
+            errors.append((name, exc))
+    if done:
+        lake.commit_many([("silver", name, version) for name, version, _ in done])
+    if errors:
+        name, exc = errors[0]
+        raise RuntimeError(f"silver load of {name} failed: {exc}") from exc
+    order = {s.name: i for i, s in enumerate(ALL_TABLES)}
+    rows = sorted(((name, rows) for name, _, rows in done), key=lambda r: order[r[0]])
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -136,9 +137,10 @@ class LoadResult:
     error: str | None = None
 
 
-def load_bronze_table(raw: DataFrame, spec: TableSpec, lake: Lake, load_ts: dt.datetime,
-                      max_rejects: int | None = None) -> LoadResult:
-    """Load one table; the new version becomes current only if the load succeeds."""
+def write_bronze_version(raw: DataFrame, spec: TableSpec, lake: Lake, load_ts: dt.datetime,
+                         max_rejects: int | None = None) -> tuple[LoadResult, str]:
+    """Stage and write one table as a new, not yet current, version. Counts are
+    collected by ``observe`` during the write, so no second pass reads them back."""
     started = time.monotonic()
     version = new_version(load_ts)
     path = lake.version_path("bronze", spec.name, version)
@@ -152,8 +154,16 @@ def load_bronze_table(raw: DataFrame, spec: TableSpec, lake: Lake, load_ts: dt.d
     loaded, rejected, read = metrics["loaded"], metrics["rejected"], metrics["read"]
     if max_rejects is not None and rejected > max_rejects:
         raise LoadRejected(f"{spec.name}: {rejected} rejected rows exceed the limit of {max_rejects}")
+    result = LoadResult(spec.name, "SUCCEEDED", int(read), int(loaded), int(rejected), time.monotonic() - started)
+    return result, version
+
+
+def load_bronze_table(raw: DataFrame, spec: TableSpec, lake: Lake, load_ts: dt.datetime,
+                      max_rejects: int | None = None) -> LoadResult:
+    """Load one table; the new version becomes current only if the load succeeds."""
+    result, version = write_bronze_version(raw, spec, lake, load_ts, max_rejects)
     lake.commit("bronze", spec.name, version)
-    return LoadResult(spec.name, "SUCCEEDED", int(read), int(loaded), int(rejected), time.monotonic() - started)
+    return result
 
 
 def read_bronze(lake: Lake, table: str) -> DataFrame:
@@ -251,18 +261,25 @@ REPORT_COLUMNS = "table_name string, status string, rows_read bigint, rows_loade
 
 
 def load_bronze(spark: SparkSession, tables: dict[str, DataFrame], lake: Lake, load_ts: dt.datetime,
-                max_rejects: int | None = None) -> list[LoadResult]:
-    """Load every table in ``tables``; a failure is recorded and the others still load."""
-    results = []
-    for spec in ALL_TABLES:
-        if spec.name not in tables:
-            continue
+                max_rejects: int | None = None, parallel: int = 6) -> list[LoadResult]:
+    """Load every table in ``tables`` as concurrent Spark jobs. A failure is recorded and
+    the others still load; the tables that succeeded become current together in one
+    manifest commit, and a failed table keeps its previous version."""
+
+    def one(spec: TableSpec) -> tuple[LoadResult, str | None]:
         started = time.monotonic()
         try:
-            results.append(load_bronze_table(tables[spec.name], spec, lake, load_ts, max_rejects))
+            return write_bronze_version(tables[spec.name], spec, lake, load_ts, max_rejects)
         except Exception as exc:
-            results.append(LoadResult(spec.name, "FAILED", 0, 0, 0, time.monotonic() - started, str(exc)[:1000]))
-    return results
+            return LoadResult(spec.name, "FAILED", 0, 0, 0, time.monotonic() - started, str(exc)[:1000]), None
+
+    specs = [s for s in ALL_TABLES if s.name in tables]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
+        outcomes = list(pool.map(one, specs))
+    done = [("bronze", r.table_name, v) for r, v in outcomes if v is not None]
+    if done:
+        lake.commit_many(done)
+    return [r for r, _ in outcomes]
 
 
 def load_bronze_all_job(spark: SparkSession, source_dir: str, root: str | None = None,
