@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import conversion_flag, country_name, parse_catalog_date, sentence_case, strip_spaces
@@ -111,10 +111,8 @@ def load_silver(spark: SparkSession, lake: Lake, load_ts: dt.datetime | None = N
     def one(spec) -> tuple[str, str, int]:
         version = new_version(load_ts or dt.datetime.now())
         path = lake.version_path("silver", spec.name, version)
-        written = Observation(f"silver_{spec.name}_{version}")
-        (SILVER_JOBS[spec.name](read_bronze(lake, spec.name)).observe(written, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(path))
-        return spec.name, version, written.get["rows"]
+        SILVER_JOBS[spec.name](read_bronze(lake, spec.name)).write.mode("overwrite").parquet(path)
+        return spec.name, version, spark.read.parquet(path).count()
 
     for spec in ALL_TABLES:
         lake.current_path("bronze", spec.name)

@@ -28,7 +28,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import is_guid
@@ -139,19 +139,18 @@ class LoadResult:
 
 def write_bronze_version(raw: DataFrame, spec: TableSpec, lake: Lake, load_ts: dt.datetime,
                          max_rejects: int | None = None) -> tuple[LoadResult, str]:
-    """Stage and write one table as a new, not yet current, version. Counts are
-    collected by ``observe`` during the write, so no second pass reads them back."""
+    """Stage and write one table as a new, not yet current, version; the counts are
+    read back from the written files (one narrow column and the partition folder)."""
     started = time.monotonic()
     version = new_version(load_ts)
     path = lake.version_path("bronze", spec.name, version)
-    counts = Observation(f"bronze_{spec.name}_{version}")
-    staged = stage_bronze(raw, spec, load_ts).observe(
-        counts, F.count_if(F.col("_status") == ACCEPTED).alias("loaded"),
-        F.count_if(F.col("_status") == REJECTED).alias("rejected"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("read"))
-    staged.write.mode("overwrite").partitionBy("_status").parquet(path)
-    metrics = counts.get
-    loaded, rejected, read = metrics["loaded"], metrics["rejected"], metrics["read"]
+    stage_bronze(raw, spec, load_ts).write.mode("overwrite").partitionBy("_status").parquet(path)
+    counts = {r["_status"]: (r["n"], r["rows"]) for r in
+              lake.spark.read.parquet(path).groupBy("_status")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("_rows").alias("rows")).collect()}
+    loaded = counts.get(ACCEPTED, (0, 0))[0]
+    rejected = counts.get(REJECTED, (0, 0))[0]
+    read = sum(v[1] for v in counts.values())
     if max_rejects is not None and rejected > max_rejects:
         raise LoadRejected(f"{spec.name}: {rejected} rejected rows exceed the limit of {max_rejects}")
     result = LoadResult(spec.name, "SUCCEEDED", int(read), int(loaded), int(rejected), time.monotonic() - started)
