@@ -9,21 +9,21 @@ unfinished stage; stages write new table versions, so a rerun never duplicates r
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.plans.audits import bronze_quality_report
 from bazaar.plans.gold import gold_behavior
 from bazaar.plans.reconcile import gold_signoff
-from bazaar.plans.silver import SILVER_JOBS, load_silver, read_silver
+from bazaar.plans.silver import load_silver, read_silver
 from bazaar.schemas import ALL_TABLES
 from bazaar.sources.bronze import default_load_ts, load_bronze, new_version, read_bronze
-from bazaar.sources.raw import raw_table
+from bazaar.sources.raw import raw_path, raw_table
 from bazaar.sources.storage import Lake, version_for
 
-LAYERS = ("bronze", "silver", "gold")
-
 
 def silver_schema(spec) -> T.StructType:
     """Silver keeps Bronze's columns; the conversion flag becomes an int and the catalog
@@ -61,9 +61,25 @@ def provision_layers(spark: SparkSession, root: str | None = None, reset: bool =
     return spark.createDataFrame(rows, "layer string, table_name string, columns int, status string")
 
 
+def landing_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing table: whether its file schema carries every declared column with the
+    declared type, and how many rows it holds."""
+    frames = []
+    for spec in ALL_TABLES:
+        found = {f.name: f.dataType for f in spark.read.parquet(raw_path(source_dir, spec.name)).schema.fields}
+        ok = all(found.get(c) == t for c, t in spec.columns)
+        frames.append(raw_table(spark, source_dir, spec.name, [spec.key])
+                      .agg(F.count(F.lit(1)).alias("source_rows"))
+                      .select(F.lit(spec.name).alias("table_name"), "source_rows",
+                              F.lit(ok).alias("source_schema_ok")))
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 def provision_layers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Provision the lake named by the session (the landing folder is not read)."""
-    return provision_layers(spark)
+    """Provision the lake named by the session and check the landing folder against the
+    declared schemas: one row per layer table with the landing table's row count."""
+    provisioned = provision_layers(spark)
+    return provisioned.join(landing_check(spark, source_dir), "table_name", "left")
 
 
 def _stage_done(lake: Lake, run: str, stage: str) -> bool:
@@ -108,5 +124,3 @@ def medallion_refresh(spark: SparkSession, source_dir: str, root: str | None = N
 def medallion_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return medallion_refresh(spark, source_dir)
 
-
-__all__ = ["LAYERS", "SILVER_JOBS", "medallion_refresh", "provision_layers"]

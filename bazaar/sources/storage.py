@@ -124,3 +124,8 @@ class Lake:
 
     def exists(self, layer: str, table: str) -> bool:
         return self.current_version(layer, table) is not None
+
+
+def scan_table(spark: SparkSession, layer: str, table: str, root: str | None = None) -> DataFrame:
+    """The current version of a lake table, for inspection or further queries."""
+    return Lake(spark, root).read(layer, table)

@@ -109,3 +109,30 @@ def test_provision_keeps_tables_unless_reset(spark, scratch_dir):
     reset = {(r.layer, r.table_name): r.status for r in P.provision_layers(spark, scratch_dir, reset=True).collect()}
     assert reset[("silver", "review_info")] == "reset"
     assert Lake(spark, scratch_dir).read("silver", "session_info").schema["is_converted"].dataType.simpleString() == "int"
+
+
+def test_provision_job_checks_the_landing_folder(spark, scratch_dir):
+    spark.conf.set("bazaar.lake.root", scratch_dir)
+    try:
+        rows = P.provision_layers_job(spark, data_dir("sf0.001")).collect()
+    finally:
+        spark.conf.unset("bazaar.lake.root")
+    bronze = {r.table_name: r for r in rows if r.layer == "bronze"}
+    assert all(r.source_schema_ok for r in bronze.values())
+    assert bronze["interaction_info"].source_rows == spark.read.parquet(
+        f"{data_dir('sf0.001')}/interaction_info.parquet").count()
+
+
+def test_monthly_export_writes_every_gold_row_once_and_switches_atomically(spark, scratch_dir):
+    src = data_dir("sf0.01")
+    lake = Lake(spark, scratch_dir)
+    gold = G.gold_behavior(G.silver_frames(spark, src, TS))
+    first = G.gold_monthly_export(lake, gold, TS).collect()
+    version = lake.current_version("exports", "gold_monthly")
+    assert sum(r.rows for r in first) == gold.count()
+    assert all(r.month is None or r.month.day == 1 for r in first)
+    written = lake.read("exports", "gold_monthly")
+    assert written.count() == gold.count()
+    second = G.gold_monthly_export(lake, gold, TS).collect()
+    assert lake.current_version("exports", "gold_monthly") != version
+    assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
