@@ -100,8 +100,11 @@ def stage_bronze(raw: DataFrame, spec: TableSpec, load_ts: dt.datetime) -> DataF
 
     per_key = (cand.filter(valid_key).groupBy(spec.key)
                .agg(F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi")))
+    # The key column is the grouping key itself (not the struct's copy), so the output
+    # keeps the aggregate's hash partitioning by key and a later join on it needs no shuffle.
     single = (per_key.filter(F.col("_lo").eqNullSafe(F.col("_hi")))
-              .select(*[F.col("_lo")[c].alias(c) for c in cols], F.col("_lo")["_reason"].alias("_reason"), "_rows"))
+              .select(*[F.col(c) if c == spec.key else F.col("_lo")[c].alias(c) for c in cols],
+                      F.col("_lo")["_reason"].alias("_reason"), "_rows"))
     single = single.withColumn("_status", F.when(F.col("_reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)))
 
     # Same aggregate as above (all three functions referenced), so the shuffle is shared.
