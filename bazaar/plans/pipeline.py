@@ -9,6 +9,7 @@ unfinished stage; stages write new table versions, so a rerun never duplicates r
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,26 +38,32 @@ def provision_layers(spark: SparkSession, root: str | None = None, reset: bool =
     the Gold namespace. Existing tables are kept unless ``reset`` is asked for, in which
     case an empty version becomes current (earlier versions stay on storage)."""
     lake = Lake(spark, root)
-    rows, commits = [], []
+    rows, todo = [], []
     for layer in ("bronze", "silver"):
         for spec in ALL_TABLES:
             schema = spec.schema if layer == "bronze" else silver_schema(spec)
             if lake.exists(layer, spec.name) and not reset:
                 rows.append((layer, spec.name, len(schema), "kept"))
-                continue
-            empty = spark.createDataFrame([], schema)
-            version = new_version(dt.datetime.now())
-            path = lake.version_path(layer, spec.name, version)
-            if layer == "bronze":
-                empty = empty.selectExpr("*", "CAST(NULL AS STRING) AS _reason", "CAST(NULL AS BIGINT) AS _rows",
-                                         "'accepted' AS _status").limit(0)
-                empty.write.mode("overwrite").partitionBy("_status").parquet(path)
             else:
-                empty.write.mode("overwrite").parquet(path)
-            commits.append((layer, spec.name, version))
-            rows.append((layer, spec.name, len(schema), "reset" if reset else "created"))
-    if commits:
-        lake.commit_many(commits)
+                todo.append((layer, spec, schema))
+                rows.append((layer, spec.name, len(schema), "reset" if reset else "created"))
+
+    def create(item) -> tuple[str, str, str]:
+        layer, spec, schema = item
+        version = new_version(dt.datetime.now())
+        path = lake.version_path(layer, spec.name, version)
+        empty = spark.createDataFrame([], schema)
+        if layer == "bronze":
+            empty = empty.selectExpr("*", "CAST(NULL AS STRING) AS _reason", "CAST(NULL AS BIGINT) AS _rows",
+                                     "'accepted' AS _status").limit(0)
+            empty.write.mode("overwrite").partitionBy("_status").parquet(path)
+        else:
+            empty.write.mode("overwrite").parquet(path)
+        return layer, spec.name, version
+
+    if todo:
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            lake.commit_many(list(pool.map(create, todo)))
     rows.append(("gold", "behavior", 19, "view"))
     return spark.createDataFrame(rows, "layer string, table_name string, columns int, status string")
 
