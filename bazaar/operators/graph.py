@@ -1,12 +1,12 @@
 """Iterative graph operators on DataFrames: PageRank and connected components.
 
-Both iterate a join and an aggregate until convergence, with one action per round (a
-one-row aggregate that carries the convergence test). Each round reads the previous
-round's state exactly once: a self-edge per node carries the old value through the same
-join as the neighbours' contributions, so the logical plan grows linearly between
-lineage cuts instead of doubling. The state is persisted between rounds and, every few
-rounds, cut from its lineage with ``checkpoint()``, which writes it to the cluster's
-checkpoint folder: plans stay small and a lost executor recomputes at most a few rounds.
+Both iterate joins and aggregates until convergence, with one action per round that
+carries the convergence test. Lineage is cut with ``checkpoint()``, which writes the
+state to the cluster's checkpoint folder: plans stay small and a lost executor
+recomputes at most a few rounds. PageRank reads the previous round's ranks exactly once
+per round (a self-edge per node carries the old value through the same join as the
+neighbours' contributions), so its plan grows linearly and it can persist between
+checkpoints; the component steps read their input twice and checkpoint every round.
 """
 
 from __future__ import annotations
@@ -66,28 +66,50 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("node", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def _symmetric(edges: DataFrame) -> DataFrame:
+    return (edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
+            .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node links its larger neighbours to the smallest node of its neighbourhood."""
+    both = _symmetric(edges)
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (both.join(least, "u").filter(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("a"), F.col("m").alias("b")).filter(F.col("a") != F.col("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node links itself and its smaller neighbours to the smallest of them."""
+    both = _symmetric(edges).filter(F.col("v") <= F.col("u"))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    linked = both.join(least, "u").select(F.col("v").alias("a"), "m")
+    selves = least.select(F.col("u").alias("a"), "m")
+    return (linked.unionByName(selves).filter(F.col("a") != F.col("m"))
+            .select("a", F.col("m").alias("b")).distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
     """Label every node (column ``node``) with the smallest node id reachable from it
     over undirected ``edges`` (``a``, ``b``). Returns ``node``, ``component``.
 
-    Min-label propagation: each round a node takes the smallest label among itself and
-    its neighbours. Labels only decrease, so the loop ends when a round changes nothing.
-    The neighbour minimum is a partially aggregated ``groupBy``, so a hub node costs one
-    small buffer per task."""
-    links = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-             .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-             .filter(F.col("src") != F.col("dst"))
-             .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
-             .distinct().withColumn("self", F.col("src") == F.col("dst")).checkpoint())
-    labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint()
-    for i in range(1, max_iter + 1):
-        new = (links.join(labels.withColumnRenamed("node", "src"), "src")
-               .groupBy(F.col("dst").alias("node"))
-               .agg(F.min("component").alias("component"),
-                    F.max(F.when(F.col("self"), F.col("component"))).alias("_old")))
-        new = _keep(new, i)
-        changed = new.agg(F.count_if(F.col("component") != F.col("_old"))).first()[0]
-        labels = new.select("node", "component")
-        if not changed:
+    Alternates the large-star and small-star steps of Kiveris et al. (2014), which keep
+    the edge count from growing and turn every component into a star around its
+    smallest node in O(log^2 n) rounds, independent of the graph's diameter. Per-node
+    minima are partially aggregated ``groupBy``s, so a hub costs one small buffer per
+    task. The loop ends when no edge points at a node that itself points further down."""
+    current = (edges.filter(F.col("a") != F.col("b"))
+               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
+    for _ in range(max_iter):
+        # Each star step reads its input twice, so every round is checkpointed; there
+        # are only O(log^2 n) rounds.
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        parents = current.select(F.col("b").alias("a")).distinct()
+        unfinished = current.join(parents, "a", "left_semi").limit(1).count()
+        if not unfinished:
             break
-    return labels
+    star = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = star.select(F.col("component").alias("node")).distinct().withColumn("component", F.col("node"))
+    labelled = star.unionByName(roots)
+    return (nodes.select("node").distinct().join(labelled, "node", "left")
+            .select("node", F.coalesce("component", F.col("node")).alias("component")))

@@ -96,3 +96,19 @@ def test_transitions_split_a_session_across_chunks(spark):
     one = {(r.src, r.dst): r.weight for r in CS.product_transitions(inter, chunk_seconds=10**9).collect()}
     many = {(r.src, r.dst): r.weight for r in CS.product_transitions(inter, chunk_seconds=600).collect()}
     assert one == many
+
+
+def test_components_of_a_long_path_and_isolated_nodes(spark):
+    from pyspark.sql import functions as F
+
+    from bazaar.operators.graph import connected_components
+
+    # Made-up graph: a 300-node path (diameter 300) plus two nodes without edges.
+    n = 300
+    edges = spark.range(n - 1).select(F.format_string("n%04d", F.col("id") + 1).alias("a"),
+                                      F.format_string("n%04d", F.col("id")).alias("b"))
+    nodes = spark.range(n + 2).select(F.format_string("n%04d", F.col("id")).alias("node"))
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert len(got) == n + 2
+    assert {got[f"n{i:04d}"] for i in range(n)} == {"n0000"}
+    assert got[f"n{n:04d}"] == f"n{n:04d}" and got[f"n{n + 1:04d}"] == f"n{n + 1:04d}"
