@@ -5,10 +5,9 @@ check runs on a raw export before loading or on a Bronze table after it.
 
 Scale notes:
 
-* Reference checks stack every foreign key of a child table into (parent, id) rows and
-  run **one** anti-join against the stacked parent keys, instead of one shuffle of the
-  child per reference. Orphans are rare, so the distinct count after the anti-join
-  is small.
+* Reference checks stack every foreign key of a child table into (parent, id) rows,
+  count them per distinct id (combined map-side, so a hot id is one row), and run
+  **one** anti-join against the stacked parent keys instead of one per reference.
 * Padding and width checks unpivot the audited columns and filter *before* the
   distinct, so only offending values are shuffled.
 * The report fuses all checks into 38 counts and can store them as a table version.
@@ -126,13 +125,15 @@ def orphan_counts(child: DataFrame, child_key: str, references: tuple[tuple[str,
     apart by ``child_key``)."""
     refs = [F.struct(F.lit(p).alias("parent_table"), F.lit(c).alias("column_name"), norm_id(c).alias("ref"))
             for c, p in references]
-    stacked = (child.select(norm_id(child_key).alias("_row"), F.explode(F.array(*refs)).alias("_r"))
-               .select("_row", "_r.*").filter(F.col("ref").isNotNull()))
+    rows = child.withColumn(child_key, norm_id(child_key)).dropDuplicates([child_key]) if dedupe_rows else child
+    # One row per distinct reference before the anti-join: a hot id (the product that
+    # draws a tenth of all events) is summed map-side instead of skewing the join.
+    per_ref = (rows.select(F.explode(F.array(*refs)).alias("_r")).select("_r.*").filter(F.col("ref").isNotNull())
+               .groupBy("parent_table", "column_name", "ref").agg(F.count(F.lit(1)).alias("_n")))
     parent_keys = _union([parents[p].select(F.lit(p).alias("parent_table"), norm_id(BY_NAME[p].key).alias("ref"))
                           for p in sorted({p for _, p in references})]).distinct()
-    orphans = stacked.join(parent_keys, ["parent_table", "ref"], "left_anti")
-    count = F.count_distinct("_row") if dedupe_rows else F.count(F.lit(1))
-    found = orphans.groupBy("parent_table", "column_name").agg(count.alias("orphan_count"))
+    orphans = per_ref.join(parent_keys, ["parent_table", "ref"], "left_anti")
+    found = orphans.groupBy("parent_table", "column_name").agg(F.sum("_n").alias("orphan_count"))
     labels = F.array(*[F.struct(F.lit(p).alias("parent_table"), F.lit(c).alias("column_name")) for c, p in references])
     spine = child.agg(F.count(F.lit(1)).alias("_n")).select(F.explode(labels).alias("_s")).select("_s.*")
     return (spine.join(found, ["parent_table", "column_name"], "left")
@@ -283,10 +284,11 @@ def audit_unchecked_references(purchases: DataFrame, interactions: DataFrame, re
     """Broken references the classic audit skips: line to event, review to line, visit
     to account; plus how many event ids two or more lines share."""
     def orphans(child: DataFrame, col: str, parent: DataFrame, pkey: str, label: tuple[str, str]) -> DataFrame:
-        refs = child.filter(F.col(col).isNotNull()).select(norm_id(col).alias("ref"))
+        refs = (child.filter(F.col(col).isNotNull()).groupBy(norm_id(col).alias("ref"))
+                .agg(F.count(F.lit(1)).alias("_n")))
         keys = parent.select(norm_id(pkey).alias("ref")).distinct()
         return (refs.join(keys, "ref", "left_anti")
-                .agg(F.count(F.lit(1)).alias("orphan_count"))
+                .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_count"))
                 .select(F.lit(label[0]).alias("table_name"), F.lit(label[1]).alias("column_name"), "orphan_count"))
 
     distinct_lines = purchases.select(norm_id("purchase_id").alias("purchase_id"),

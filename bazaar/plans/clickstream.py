@@ -75,7 +75,7 @@ def approx_heavy_products_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- transitions
 
-def product_transitions(interactions: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
+def product_transitions(interactions: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Consecutive product changes within sessions as weighted edges (src, dst, weight),
     plus every product seen in an ordered event as a node (rows with NULL ``dst``).
 
