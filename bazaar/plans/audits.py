@@ -277,12 +277,12 @@ def audit_rating_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
 AUDIT_RATING_RANGE_SQL = "SELECT upper(review_id) AS review_id, rating FROM review_info WHERE rating < 1 OR rating > 5"
 
 
-# ---------------------------------------------------------------- blind spots of the source audits
+# ---------------------------------------------------------------- checks beyond the 38-check report
 
 def audit_unchecked_references(purchases: DataFrame, interactions: DataFrame, reviews: DataFrame,
                                sessions: DataFrame, users: DataFrame) -> DataFrame:
-    """Broken references the classic audit skips: line to event, review to line, visit
-    to account; plus how many event ids two or more lines share."""
+    """Broken references the 38-check report does not cover: line to event, review to
+    line, visit to account; plus how many event ids two or more lines share."""
     def orphans(child: DataFrame, col: str, parent: DataFrame, pkey: str, label: tuple[str, str]) -> DataFrame:
         refs = (child.filter(F.col(col).isNotNull()).groupBy(norm_id(col).alias("ref"))
                 .agg(F.count(F.lit(1)).alias("_n")))

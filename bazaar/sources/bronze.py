@@ -183,7 +183,7 @@ def read_quarantine(lake: Lake, table: str) -> DataFrame:
             .select(*spec.column_names, F.col("_reason").alias("reject_reason"), F.col("_rows").alias("rows")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL for tests
 
 _GUID_SQL = "[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}"
 
