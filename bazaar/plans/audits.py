@@ -134,8 +134,8 @@ def orphan_counts(child: DataFrame, child_key: str, references: tuple[tuple[str,
                           for p in sorted({p for _, p in references})]).distinct()
     orphans = per_ref.join(parent_keys, ["parent_table", "ref"], "left_anti")
     found = orphans.groupBy("parent_table", "column_name").agg(F.sum("_n").alias("orphan_count"))
-    labels = F.array(*[F.struct(F.lit(p).alias("parent_table"), F.lit(c).alias("column_name")) for c, p in references])
-    spine = child.agg(F.count(F.lit(1)).alias("_n")).select(F.explode(labels).alias("_s")).select("_s.*")
+    spine = child.sparkSession.createDataFrame([(p, c) for c, p in references],
+                                               "parent_table string, column_name string")
     return (spine.join(found, ["parent_table", "column_name"], "left")
             .select("parent_table", "column_name", F.coalesce("orphan_count", F.lit(0)).cast("bigint").alias("orphan_count")))
 
