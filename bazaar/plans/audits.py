@@ -303,9 +303,11 @@ def audit_unchecked_references(purchases: DataFrame, interactions: DataFrame, re
         orphans(sessions.select("session_id", "user_id").distinct(), "user_id", users, "user_id",
                 ("session_info", "user_id")),
     ])
-    return (parts.join(shared, "table_name", "left")
-            .select("table_name", "column_name", "orphan_count",
-                    F.coalesce("shared_count", F.lit(0)).cast("bigint").alias("shared_count")))
+    shared = shared.withColumn("column_name", F.lit("interaction_id"))
+    return (parts.unionByName(shared, allowMissingColumns=True)
+            .groupBy("table_name", "column_name")
+            .agg(F.first("orphan_count", ignorenulls=True).alias("orphan_count"),
+                 F.coalesce(F.first("shared_count", ignorenulls=True), F.lit(0)).cast("bigint").alias("shared_count")))
 
 
 AUDIT_UNCHECKED_REFERENCES_SQL = """

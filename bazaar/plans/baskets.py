@@ -81,11 +81,10 @@ def basket_pairs(purchases: DataFrame, min_orders: int = 2, max_basket: int = 20
                       (F.coalesce("small_orders", F.lit(0)) + F.coalesce("large_orders", F.lit(0))).alias("orders")))
     kept = counts.filter(F.col("orders") >= min_orders)
     per_product = baskets.groupBy(F.col("product_id").alias("product_a")).agg(F.count(F.lit(1)).alias("_orders_a"))
-    total = (purchases.filter(F.col("order_id").isNotNull())
-             .agg(F.count_distinct(norm_id("order_id")).alias("_all")).withColumn("_one", F.lit(1)))
-    return (kept.join(per_product, "product_a").withColumn("_one", F.lit(1)).join(total, "_one")
+    total = purchases.filter(F.col("order_id").isNotNull()).agg(F.count_distinct(norm_id("order_id"))).scalar()
+    return (kept.join(per_product, "product_a")
             .select("product_a", "product_b", F.col("orders").cast("bigint").alias("orders"),
-                    (F.col("orders") / F.col("_all")).alias("support"),
+                    (F.col("orders") / total).alias("support"),
                     (F.col("orders") / F.col("_orders_a")).alias("confidence_a_to_b")))
 
 

@@ -61,12 +61,11 @@ def approx_heavy_products(interactions: DataFrame, min_share: float = 0.01) -> D
     """Products drawing at least ``min_share`` of all events with a product, with their
     event count and share."""
     events = distinct_events(interactions.filter(F.col("product_id").isNotNull()))
-    counts = (events.groupBy(norm_id("product_id").alias("product_id")).agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("_one", F.lit(1)))
-    total = counts.agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))
-    return (counts.join(total, "_one").filter(F.col("n") >= F.col("_total") * min_share)
+    counts = events.groupBy(norm_id("product_id").alias("product_id")).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return (counts.filter(F.col("n") >= total * min_share)
             .select("product_id", F.col("n").cast("double").alias("approx_events"),
-                    (F.col("n") / F.col("_total")).alias("approx_share")))
+                    (F.col("n") / total).alias("approx_share")))
 
 
 def approx_heavy_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
