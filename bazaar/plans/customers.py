@@ -281,38 +281,42 @@ def days_to_first_purchase_job(spark: SparkSession, source_dir: str) -> DataFram
 # ---------------------------------------------------------------- segment_revenue_cube
 
 def segment_revenue_cube(users: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Accounts, customers and revenue by country, loyalty tier and age band, with every
-    subtotal and the grand total.
-
-    ``grouping_level`` is Spark's ``grouping_id``: bit 2 set when country is rolled up,
-    bit 1 for tier, bit 0 for band, so a subtotal's NULL is told apart from a NULL value.
-    Country follows the Silver rule (trimmed, codes expanded), tier is sentence-cased;
-    accounts whose rows differ fall in the NULL country, NULL tier and unknown band."""
+    """Customers and revenue by country, loyalty tier and age band, with every subtotal
+    and the grand total.
+
+    ``grouping_level`` has bit 1 set when country is totalled, 2 for tier and 4 for age
+    band, so a subtotal's NULL is told apart from a NULL value. Country follows the
+    Silver rule (trimmed, codes expanded) and is upper-cased; tier is sentence-cased.
+    Accounts whose rows differ have all three attributes NULL. The cube runs over one
+    row per account (with its spend), not over order lines."""
     accounts = resolve_accounts(users, ("age", "country", "loyalty_tier")).select(
-        "user_id", country_name("country").alias("country"), loyalty_tier("loyalty_tier").alias("loyalty_tier"),
-        age_band("age").alias("age_band"))
+        "user_id", F.upper(country_name("country")).alias("country"),
+        loyalty_tier("loyalty_tier").alias("loyalty_tier"),
+        F.when(F.col("consistent"), age_band("age")).alias("age_band"))
     rows = accounts.join(spend_per_user(purchases), "user_id", "left")
+    level = (F.grouping("country").cast("int") + F.grouping("loyalty_tier").cast("int") * 2
+             + F.grouping("age_band").cast("int") * 4)
     return (rows.cube("country", "loyalty_tier", "age_band")
-            .agg(F.grouping_id().cast("int").alias("grouping_level"),
-                 F.count(F.lit(1)).alias("accounts"),
+            .agg(level.alias("grouping_level"),
                  F.count_if(F.col("lines") > 0).alias("customers"),
                  _money("revenue").alias("revenue")))
 
 
 SEGMENT_REVENUE_CUBE_SQL = "WITH " + ACCOUNTS_SQL + "," + _SPEND_SQL + f""",
 r AS (
-  SELECT coalesce(CASE upper(trim(country, ' '))
+  SELECT upper(coalesce(CASE upper(trim(country, ' '))
            WHEN 'AE' THEN 'United Arab Emirates' WHEN 'AU' THEN 'Australia' WHEN 'BR' THEN 'Brazil'
            WHEN 'CA' THEN 'Canada' WHEN 'CH' THEN 'Switzerland' WHEN 'DE' THEN 'Germany' WHEN 'DK' THEN 'Denmark'
            WHEN 'ES' THEN 'Spain' WHEN 'FR' THEN 'France' WHEN 'GB' THEN 'United Kingdom' WHEN 'IN' THEN 'India'
            WHEN 'IT' THEN 'Italy' WHEN 'JP' THEN 'Japan' WHEN 'KR' THEN 'South Korea' WHEN 'MX' THEN 'Mexico'
            WHEN 'NL' THEN 'Netherlands' WHEN 'NO' THEN 'Norway' WHEN 'SE' THEN 'Sweden' WHEN 'SG' THEN 'Singapore'
-           WHEN 'US' THEN 'United States' END, trim(country, ' ')) AS country,
-         {TIER_SQL} AS loyalty_tier, {AGE_BAND_SQL} AS age_band, s.lines, s.revenue
+           WHEN 'US' THEN 'United States' END, trim(country, ' '))) AS country,
+         {TIER_SQL} AS loyalty_tier, CASE WHEN consistent THEN {AGE_BAND_SQL} END AS age_band, s.lines, s.revenue
   FROM acc LEFT JOIN spend s USING (user_id)
 )
-SELECT country, loyalty_tier, age_band, grouping_id(country, loyalty_tier, age_band)::INTEGER AS grouping_level,
-       count(*) AS accounts, count(*) FILTER (WHERE lines > 0) AS customers, coalesce(sum(revenue), 0) AS revenue
+SELECT country, loyalty_tier, age_band,
+       (grouping(country) + 2 * grouping(loyalty_tier) + 4 * grouping(age_band))::INTEGER AS grouping_level,
+       count(*) FILTER (WHERE lines > 0) AS customers, coalesce(sum(revenue), 0) AS revenue
 FROM r GROUP BY CUBE (country, loyalty_tier, age_band)
 """
 

@@ -116,15 +116,18 @@ def inventory_days_of_cover_job(spark: SparkSession, source_dir: str) -> DataFra
 # ---------------------------------------------------------------- stockout risk
 
 def stockout_risk_by_category(cover: DataFrame) -> DataFrame:
-    """Products, critical products and their share of each category's catalog."""
+    """Products, critical products, products of unknown cover and the critical share of
+    each category's catalog."""
     return (cover.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("products"), F.count_if("critical").alias("critical_products"))
+            .agg(F.count(F.lit(1)).alias("products"), F.count_if("critical").alias("critical_products"),
+                 F.count_if(F.col("days_of_cover").isNull()).alias("unknown_cover_products"))
             .withColumn("critical_share", F.try_divide(F.col("critical_products").cast("double"),
                                                        F.col("products").cast("double"))))
 
 
 STOCKOUT_RISK_BY_CATEGORY_SQL = "WITH cover AS (" + INVENTORY_DAYS_OF_COVER_SQL + """)
 SELECT category, count(*) AS products, count(*) FILTER (WHERE critical) AS critical_products,
+       count(*) FILTER (WHERE days_of_cover IS NULL) AS unknown_cover_products,
        (count(*) FILTER (WHERE critical))::DOUBLE / count(*) AS critical_share
 FROM cover GROUP BY 1
 """
