@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import conversion_flag, country_name, parse_catalog_date, sentence_case, strip_spaces
 from bazaar.schemas import ALL_TABLES, BY_NAME
-from bazaar.sources.bronze import bronze_accepted, new_version, read_bronze
+from bazaar.sources.bronze import bronze_accepted, default_load_ts, new_version, read_bronze
 from bazaar.sources.raw import raw_table
 from bazaar.sources.storage import Lake
 
@@ -73,28 +73,38 @@ def silver_from_raw(spark: SparkSession, source_dir: str, table: str, load_ts: d
     return SILVER_JOBS[table](bronze_accepted(raw_table(spark, source_dir, table), BY_NAME[table], load_ts))
 
 
+def write_silver_table(spark: SparkSession, source_dir: str, table: str, root: str | None = None,
+                       load_ts: dt.datetime | None = None) -> DataFrame:
+    """Cleanse one raw table (Bronze acceptance with ``load_ts``, then the Silver rules),
+    write it as the new current Silver table and return what was written."""
+    lake = Lake(spark, root)
+    load_ts = load_ts or default_load_ts()
+    lake.write(silver_from_raw(spark, source_dir, table, load_ts), "silver", table, new_version(load_ts))
+    return lake.read("silver", table)
+
+
 def silver_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_from_raw(spark, source_dir, "user_info")
+    return write_silver_table(spark, source_dir, "user_info")
 
 
 def silver_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_from_raw(spark, source_dir, "product_info")
+    return write_silver_table(spark, source_dir, "product_info")
 
 
 def silver_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_from_raw(spark, source_dir, "session_info")
+    return write_silver_table(spark, source_dir, "session_info")
 
 
 def silver_interactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_from_raw(spark, source_dir, "interaction_info")
+    return write_silver_table(spark, source_dir, "interaction_info")
 
 
 def silver_purchases_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_from_raw(spark, source_dir, "purchase_info")
+    return write_silver_table(spark, source_dir, "purchase_info")
 
 
 def silver_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_from_raw(spark, source_dir, "review_info")
+    return write_silver_table(spark, source_dir, "review_info")
 
 
 def read_silver(lake: Lake, table: str) -> DataFrame:

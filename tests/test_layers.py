@@ -136,3 +136,12 @@ def test_monthly_export_writes_every_gold_row_once_and_switches_atomically(spark
     second = G.gold_monthly_export(lake, gold, TS).collect()
     assert lake.current_version("exports", "gold_monthly") != version
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+
+
+def test_silver_job_writes_the_cleansed_table(spark, scratch_dir):
+    src = data_dir("sf0.01")
+    written = S.write_silver_table(spark, src, "session_info", scratch_dir, TS)
+    assert Lake(spark, scratch_dir).exists("silver", "session_info")
+    expected = S.silver_sessions(B.bronze_accepted(raw_table(spark, src, "session_info"), BY_NAME["session_info"], TS))
+    assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert written.schema["is_converted"].dataType.simpleString() == "int"

@@ -1,6 +1,10 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from bazaar.plans import funnel as FN
+from bazaar.schemas import INTERACTIONS
+from bazaar.sources.bronze import bronze_accepted
 from bazaar.streaming import jobs as S
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -8,15 +12,23 @@ FUNNEL_HOURLY_SQL = """
 WITH e AS (SELECT DISTINCT upper(interaction_id) AS iid, upper(session_id) AS sid,
                   lower(rtrim(interaction_type, ' ')) AS stage, "timestamp" AS ts FROM interaction_info
            WHERE "timestamp" IS NOT NULL)
-SELECT date_trunc('hour', ts) AS event_hour, stage,
-       CASE stage WHEN 'view' THEN 1 WHEN 'click' THEN 2 ELSE 3 END AS stage_order,
-       count(*) AS events, count(DISTINCT sid) AS sessions
+SELECT date_trunc('hour', ts) AS hour, stage, count(*) AS events, count(DISTINCT sid) AS sessions
 FROM e WHERE stage IN ('view', 'click', 'add_to_cart') GROUP BY 1, 2
 """
 
 REVENUE_DAILY_SQL = """
-SELECT order_date, sum(total_amount) AS revenue, count(*) AS lines, count(DISTINCT upper(order_id)) AS orders
-FROM purchase_info GROUP BY 1
+SELECT order_date, coalesce(sum(total_amount), 0) AS revenue, count(*) AS lines,
+       count(DISTINCT upper(order_id)) AS orders
+FROM purchase_info WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+CART_SESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT upper(interaction_id) AS iid, upper(session_id) AS sid, "timestamp" AS ts
+           FROM interaction_info
+           WHERE lower(rtrim(interaction_type, ' ')) = 'add_to_cart' AND session_id IS NOT NULL)
+SELECT sid AS session_id, count(*) AS cart_events, min(ts) AS first_cart_time,
+       sid IN (SELECT upper(session_id) FROM purchase_info WHERE session_id IS NOT NULL) AS purchased
+FROM c GROUP BY sid
 """
 
 
@@ -26,26 +38,43 @@ def test_stream_funnel_hourly_matches_batch(spark, scratch_dir):
 
 
 def test_stream_revenue_daily_matches_batch(spark, scratch_dir):
-    src = data_dir("sf0.01")
+    src = data_dir("odd")
     assert_same_rows(S.stream_revenue_daily(spark, src, scratch_dir), REVENUE_DAILY_SQL, src)
 
 
-def test_stream_bronze_drops_redeliveries_and_resumes(spark, scratch_dir):
+def test_stream_cart_tracking_matches_batch(spark, scratch_dir):
+    src = data_dir("odd")
+    tracked = S.stream_cart_abandonment(spark, src, scratch_dir)
+    assert_same_rows(tracked, CART_SESSIONS_SQL, src)
+    batch = FN.cart_abandonment_rate_job(spark, src).first()
+    assert tracked.filter(~F.col("purchased")).count() == batch.abandoned_sessions
+
+
+def test_stream_bronze_equals_batch_load_and_resumes(spark, scratch_dir):
     src = data_dir("odd")
     ts = dt.datetime(2026, 1, 1)
     first = S.stream_interactions_bronze(spark, src, scratch_dir, load_ts=ts)
-    ids = [r.interaction_id for r in first.select("interaction_id").collect()]
-    assert len(ids) == len(set(ids))
-    want = duck(src).execute("SELECT count(DISTINCT upper(interaction_id)) FROM interaction_info "
-                             "WHERE dwell_time_ms IS NOT NULL").fetchone()[0]
-    assert len(ids) == want
+    want = bronze_accepted(spark.read.parquet(f"{src}/interaction_info.parquet"), INTERACTIONS, ts)
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     again = S.stream_interactions_bronze(spark, src, scratch_dir, load_ts=ts)
-    assert again.count() == len(ids)
+    assert again.count() == first.count()
 
 
-def test_stream_cart_tracking_agrees_with_batch_abandonment(spark, scratch_dir):
-    src = data_dir("sf0.01")
-    tracked = S.stream_cart_abandonment(spark, src, scratch_dir)
-    batch = FN.cart_abandonment_rate_job(spark, src).first()
-    assert tracked.count() == batch.cart_sessions
-    assert tracked.filter("abandoned").count() == batch.abandoned_sessions
+def test_stream_bronze_over_many_batches_rejects_late_conflicts(spark, scratch_dir):
+    ts = dt.datetime(2026, 1, 1)
+    landing = f"{scratch_dir}/landing"
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/interaction_info.parquet")
+    raw.repartition(4).write.parquet(f"{landing}/interaction_info.parquet")
+    # A made-up second version of one event (other dwell time), delivered in a later file.
+    victim = raw.filter(F.col("dwell_time_ms").isNotNull()).orderBy("interaction_id").limit(1)
+    late = victim.withColumn("dwell_time_ms", F.col("dwell_time_ms") + 1)
+    late.write.mode("append").parquet(f"{landing}/interaction_info.parquet")
+    lake = f"{scratch_dir}/lake"
+    got = S.stream_interactions_bronze(spark, landing, lake, load_ts=ts, files_per_trigger=1, folder_per_table=True)
+    want = bronze_accepted(raw.unionByName(late), INTERACTIONS, ts)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    victim_id = victim.first().interaction_id.upper()
+    assert got.filter(F.col("interaction_id") == victim_id).count() == 0
+    reasons = {r.reject_reason for r in S.stream_interactions_quarantine(spark, landing, lake)
+               .filter(F.col("interaction_id") == victim_id).collect()}
+    assert reasons == {"conflicting rows for key"}
