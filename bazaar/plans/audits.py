@@ -343,6 +343,17 @@ def audit_unparsed_dates(products: DataFrame) -> DataFrame:
             .select(norm_id("product_id").alias("product_id"), "date_added").distinct())
 
 
+AUDIT_UNPARSED_DATES_SQL = r"""
+WITH t AS (SELECT product_id, date_added, trim(date_added, ' ') AS d FROM product_info)
+SELECT DISTINCT upper(product_id) AS product_id, date_added FROM t
+WHERE date_added IS NOT NULL AND d <> ''
+  AND NOT coalesce(regexp_full_match(d, '\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?')
+                   AND try_strptime(regexp_extract(d, '^(\d{4}-\d{1,2}-\d{1,2})', 1), '%Y-%m-%d') IS NOT NULL, false)
+  AND NOT coalesce(regexp_full_match(d, '\d{1,2}-\d{1,2}-\d{4}') AND try_strptime(d, '%d-%m-%Y') IS NOT NULL, false)
+  AND NOT coalesce(regexp_full_match(d, '\d{1,2}/\d{1,2}/\d{2}') AND try_strptime(d, '%m/%d/%y') IS NOT NULL, false)
+"""
+
+
 def audit_unparsed_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_unparsed_dates(RawTables(spark, source_dir)("product_info", "product_id", "date_added"))
 

@@ -18,6 +18,7 @@ CASES = [
     (A.audit_rating_range_job, A.AUDIT_RATING_RANGE_SQL),
     (A.audit_unchecked_references_job, A.AUDIT_UNCHECKED_REFERENCES_SQL),
     (A.audit_overlong_text_job, A.AUDIT_OVERLONG_TEXT_SQL),
+    (A.audit_unparsed_dates_job, A.AUDIT_UNPARSED_DATES_SQL),
 ]
 
 
