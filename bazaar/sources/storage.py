@@ -3,7 +3,7 @@
 A Parquet overwrite deletes the old files before the new ones exist, so a failed or
 interrupted load would leave an empty or half-written table. Instead every write goes to
 a fresh version folder ``<root>/<layer>/<table>/v=<version>``; only after Spark's job
-commit succeeds is one row appended to the lake's manifest (``<root>/_manifest``), and
+commit succeeds is a commit record written to the lake's manifest (``<root>/_commits``), and
 readers always resolve the newest committed version. A reader therefore sees either the
 previous table or the complete new one, never a mix, and a failed load keeps the
 previous version current.
@@ -22,6 +22,7 @@ shared storage on a cluster.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,8 @@ class Lake:
         then kept up to date with this instance's own commits."""
         if self._snapshot is None:
             try:
-                manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+                manifest = (self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
+                            .parquet(self.manifest_path))
                 latest = (manifest.groupBy("layer", "table_name")
                           .agg(F.max_by("version", F.struct("committed_at", "version")).alias("version")))
                 self._snapshot = {(r["layer"], r["table_name"]): r["version"] for r in latest.collect()}
@@ -76,7 +78,7 @@ class Lake:
 
     @property
     def manifest_path(self) -> str:
-        return f"{self.root}/_manifest"
+        return f"{self.root}/_commits"
 
     def version_path(self, layer: str, table: str, version: str) -> str:
         return f"{self.root}/{layer}/{table}/v={version}"
@@ -98,7 +100,10 @@ class Lake:
         """Make several versions current with one manifest append."""
         now = dt.datetime.now()
         rows = [(layer, table, version, now) for layer, table, version in entries]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        # Each commit writes its own folder, so concurrent writers never share a job's
+        # temporary output directory.
+        folder = f"{self.manifest_path}/commit={now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(folder)
         versions = self._versions()
         for layer, table, version in entries:
             versions[(layer, table)] = version
