@@ -79,10 +79,16 @@ def normalized(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return raw.select(*cols, reject_reason(spec, raw.columns).alias("_reason"))
 
 
+def load_time_literal(load_ts: dt.datetime) -> F.Column:
+    """``load_ts`` as a ``timestamp_ntz`` literal, built from text so that neither the
+    Python process's nor the session's time zone can shift the wall time."""
+    return F.lit(load_ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _with_defaults(df: DataFrame, spec: TableSpec, load_ts: dt.datetime) -> DataFrame:
     accepted = F.col("_status") == ACCEPTED
     for c in spec.load_time_defaults:
-        df = df.withColumn(c, F.when(accepted, F.coalesce(F.col(c), F.lit(load_ts).cast("timestamp_ntz")))
+        df = df.withColumn(c, F.when(accepted, F.coalesce(F.col(c), load_time_literal(load_ts)))
                            .otherwise(F.col(c)))
     for c in spec.rating_default:
         df = df.withColumn(c, F.when(accepted, F.coalesce(F.col(c), F.lit(0).cast("decimal(2,1)")))
