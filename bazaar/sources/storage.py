@@ -11,8 +11,9 @@ previous version current.
 Each attempt writes a fresh folder named after its load time (plus a short random
 suffix), so a rerun never overwrites the version readers are using; rerunning a stopped
 run with the same load time writes the same rows again and switches to them, so nothing
-is duplicated. Old versions are kept (nothing here deletes data). The manifest is read
-once per ``Lake`` object; the one-row-per-commit appends keep it small.
+is duplicated. Old versions are kept (nothing here deletes data). Each commit is one
+small file in its own folder, so concurrent writers never share a temporary directory,
+and the manifest is read once per ``Lake`` object.
 
 The root comes from the session setting ``bazaar.lake.root`` or, when that is unset,
 from a ``bazaar-lake`` folder under the cluster's ``spark.checkpoint.dir``, which is
