@@ -20,10 +20,11 @@ USER_ATTRIBUTES = ("age", "gender", "country", "city", "signup_date", "income_le
                    "preferred_category", "loyalty_tier")
 
 
-def distinct_events(interactions: DataFrame) -> DataFrame:
-    """One row per interaction id (upper-cased); exact repeats collapse."""
-    return (interactions.withColumn("interaction_id", norm_id("interaction_id"))
-            .dropDuplicates(["interaction_id"]))
+def distinct_events(interactions: DataFrame, unique: bool = False) -> DataFrame:
+    """One row per interaction id (upper-cased); exact repeats collapse. With ``unique``
+    the input is already one row per event (a Silver table) and no shuffle is spent."""
+    events = interactions.withColumn("interaction_id", norm_id("interaction_id"))
+    return events if unique else events.dropDuplicates(["interaction_id"])
 
 
 def resolve_accounts(users: DataFrame, attributes: tuple[str, ...] = USER_ATTRIBUTES) -> DataFrame:

@@ -27,9 +27,9 @@ from bazaar.sources.raw import RawTables
 KNOWN_TYPES = ("view", "click", "add_to_cart", "remove_from_cart", "add_to_wishlist", "remove_from_wishlist")
 
 
-def approx_daily_active_users(interactions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(interactions: DataFrame, rsd: float = 0.01, *, events_unique: bool = False) -> DataFrame:
     """Exact events and estimated distinct users (ignoring case) per calendar day."""
-    events = distinct_events(interactions.filter(F.col("timestamp").isNotNull()))
+    events = distinct_events(interactions.filter(F.col("timestamp").isNotNull()), events_unique)
     return (events.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.approx_count_distinct(norm_id("user_id"), rsd).cast("double").alias("approx_users")))
@@ -40,10 +40,10 @@ def approx_daily_active_users_job(spark: SparkSession, source_dir: str) -> DataF
                                                                   "timestamp"))
 
 
-def dwell_time_quantiles(interactions: DataFrame, accuracy: int = 10000) -> DataFrame:
+def dwell_time_quantiles(interactions: DataFrame, accuracy: int = 10000, *, events_unique: bool = False) -> DataFrame:
     """Exact event counts and approximate median, 90th and 99th percentile dwell time per
     known interaction type (non-negative dwell only)."""
-    events = distinct_events(interactions.filter(F.col("dwell_time_ms") >= 0))
+    events = distinct_events(interactions.filter(F.col("dwell_time_ms") >= 0), events_unique)
     typed = events.withColumn("interaction_type", reduced_form("interaction_type")).filter(
         F.col("interaction_type").isin(*KNOWN_TYPES))
     q = F.percentile_approx(F.col("dwell_time_ms").cast("double"), [0.5, 0.9, 0.99], accuracy)
@@ -57,10 +57,11 @@ def dwell_time_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                                              "dwell_time_ms"))
 
 
-def approx_heavy_products(interactions: DataFrame, min_share: float = 0.01) -> DataFrame:
+def approx_heavy_products(interactions: DataFrame, min_share: float = 0.01, *,
+                          events_unique: bool = False) -> DataFrame:
     """Products drawing at least ``min_share`` of all events with a product, with their
     event count and share."""
-    events = distinct_events(interactions.filter(F.col("product_id").isNotNull()))
+    events = distinct_events(interactions.filter(F.col("product_id").isNotNull()), events_unique)
     counts = events.groupBy(norm_id("product_id").alias("product_id")).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return (counts.filter(F.col("n") >= total * min_share)
@@ -74,7 +75,8 @@ def approx_heavy_products_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- transitions
 
-def product_transitions(interactions: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def product_transitions(interactions: DataFrame, chunk_seconds: int = 3600, *,
+                        events_unique: bool = False) -> DataFrame:
     """Consecutive product changes within sessions as weighted edges (src, dst, weight),
     plus every product seen in an ordered event as a node (rows with NULL ``dst``).
 
@@ -83,7 +85,7 @@ def product_transitions(interactions: DataFrame, chunk_seconds: int = 3600) -> D
     function of the row, so every branch of the plan sees the same chunks. Pairs that
     straddle two chunks are rebuilt from each chunk's first and last event."""
     events = (distinct_events(interactions.filter(F.col("session_id").isNotNull() & F.col("product_id").isNotNull()
-                                                  & F.col("timestamp").isNotNull()))
+                                                  & F.col("timestamp").isNotNull()), events_unique)
               .select(norm_id("session_id").alias("sid"), F.col("timestamp").alias("ts"),
                       F.col("interaction_id").alias("iid"), norm_id("product_id").alias("product")))
     chunked = events.withColumn("chunk", F.floor(F.unix_micros(F.col("ts").cast("timestamp"))
@@ -105,9 +107,9 @@ def product_transitions(interactions: DataFrame, chunk_seconds: int = 3600) -> D
 
 
 def product_transition_rank(interactions: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                            max_iter: int = 300) -> DataFrame:
+                            max_iter: int = 300, *, events_unique: bool = False) -> DataFrame:
     """Stationary random-surfer score of products over navigation transitions."""
-    graph = product_transitions(interactions).checkpoint()
+    graph = product_transitions(interactions, events_unique=events_unique).checkpoint()
     edges = graph.filter(F.col("dst").isNotNull())
     nodes = graph.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     ranks = pagerank(nodes, edges, damping, tol, max_iter)

@@ -36,3 +36,19 @@ def test_distinct_events_keeps_one_row_per_id(spark):
     rows = [("e1", "view"), ("E1", "view"), ("e2", "click")]
     df = spark.createDataFrame(rows, "interaction_id string, interaction_type string")
     assert sorted(r.interaction_id for r in distinct_events(df).collect()) == ["E1", "E2"]
+
+
+def test_unique_events_skip_the_dedupe_shuffle_and_agree(spark):
+    from bazaar.plans import funnel
+    from tests.conftest import data_dir
+
+    src = data_dir("odd")
+    raw = spark.read.parquet(f"{src}/interaction_info.parquet")
+    purchases = spark.read.parquet(f"{src}/purchase_info.parquet")
+    once = distinct_events(raw)
+    fast = funnel.conversion_funnel(once, purchases, events_unique=True)
+    slow = funnel.conversion_funnel(raw, purchases)
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
+    plan = funnel.conversion_funnel(raw.select("interaction_id", "session_id", "interaction_type"), purchases,
+                                    events_unique=True)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(interaction_id" not in plan
