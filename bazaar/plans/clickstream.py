@@ -2,7 +2,8 @@
 a random-surfer rank of products over in-session navigation.
 
 * Daily actives use HyperLogLog++ (``approx_count_distinct``): a fixed-size sketch per
-  day, merged map-side, instead of a distinct-user shuffle.
+  day, merged map-side; only quiet days, where the sketch's error would show, are
+  recounted exactly.
 * Dwell quantiles use ``percentile_approx``: a bounded quantile summary per type.
 * Heavy products are counted exactly with a partially aggregated ``groupBy``; the hot
   product collapses to one row per task before the shuffle, so exact is as cheap as a
@@ -27,12 +28,30 @@ from bazaar.sources.raw import RawTables
 KNOWN_TYPES = ("view", "click", "add_to_cart", "remove_from_cart", "add_to_wishlist", "remove_from_wishlist")
 
 
-def approx_daily_active_users(interactions: DataFrame, rsd: float = 0.01, *, events_unique: bool = False) -> DataFrame:
-    """Exact events and estimated distinct users (ignoring case) per calendar day."""
-    events = distinct_events(interactions.filter(F.col("timestamp").isNotNull()), events_unique)
-    return (events.groupBy(F.to_date("timestamp").alias("day"))
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct(norm_id("user_id"), rsd).cast("double").alias("approx_users")))
+# Below this estimate a day's distinct users are counted exactly: there a single register
+# collision in the sketch already exceeds a few percent.
+EXACT_BELOW = 1000
+
+
+def approx_daily_active_users(interactions: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW, *,
+                              events_unique: bool = False) -> DataFrame:
+    """Exact events and estimated distinct users (ignoring case) per calendar day.
+
+    Busy days use the HyperLogLog++ estimate (a fixed-size sketch per day, merged
+    map-side). Days whose estimate is below ``exact_below`` are recounted exactly from
+    their distinct (day, user) pairs; those days are few users each, so the recount is
+    small whatever the history's length. Both branches read the same deduplicated
+    events, whose shuffle Spark plans once and reuses."""
+    events = (distinct_events(interactions.filter(F.col("timestamp").isNotNull()), events_unique)
+              .select(F.to_date("timestamp").alias("day"), norm_id("user_id").alias("user_id")))
+    sketched = events.groupBy("day").agg(F.count(F.lit(1)).alias("events"),
+                                         F.approx_count_distinct("user_id", rsd).alias("_estimate"))
+    small_days = sketched.filter(F.col("_estimate") < exact_below).select("day")
+    exact = (events.filter(F.col("user_id").isNotNull()).join(small_days, "day", "left_semi")
+             .groupBy("day").agg(F.count_distinct("user_id").alias("_exact")))
+    return (sketched.join(exact, "day", "left")
+            .select("day", "events",
+                    F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("approx_users")))
 
 
 def approx_daily_active_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
