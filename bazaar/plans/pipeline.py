@@ -56,9 +56,9 @@ def provision_layers(spark: SparkSession, root: str | None = None, reset: bool =
         if layer == "bronze":
             empty = empty.selectExpr("*", "CAST(NULL AS STRING) AS _reason", "CAST(NULL AS BIGINT) AS _rows",
                                      "'accepted' AS _status").limit(0)
-            empty.write.mode("overwrite").partitionBy("_status").parquet(path)
+            empty.write.mode("errorifexists").partitionBy("_status").parquet(path)
         else:
-            empty.write.mode("overwrite").parquet(path)
+            empty.write.mode("errorifexists").parquet(path)
         return layer, spec.name, version
 
     if todo:

@@ -121,7 +121,7 @@ def load_silver(spark: SparkSession, lake: Lake, load_ts: dt.datetime | None = N
     def one(spec) -> tuple[str, str, int]:
         version = new_version(load_ts or dt.datetime.now())
         path = lake.version_path("silver", spec.name, version)
-        SILVER_JOBS[spec.name](read_bronze(lake, spec.name)).write.mode("overwrite").parquet(path)
+        SILVER_JOBS[spec.name](read_bronze(lake, spec.name)).write.mode("errorifexists").parquet(path)
         return spec.name, version, spark.read.parquet(path).count()
 
     for spec in ALL_TABLES:

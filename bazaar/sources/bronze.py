@@ -153,7 +153,7 @@ def write_bronze_version(raw: DataFrame, spec: TableSpec, lake: Lake, load_ts: d
     started = time.monotonic()
     version = new_version(load_ts)
     path = lake.version_path("bronze", spec.name, version)
-    stage_bronze(raw, spec, load_ts).write.mode("overwrite").partitionBy("_status").parquet(path)
+    stage_bronze(raw, spec, load_ts).write.mode("errorifexists").partitionBy("_status").parquet(path)
     counts = {r["_status"]: (r["n"], r["rows"]) for r in
               lake.spark.read.parquet(path).groupBy("_status")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("_rows").alias("rows")).collect()}

@@ -66,8 +66,9 @@ def ingest_csv_quoted(spark: SparkSession, path: str, spec: TableSpec) -> DataFr
 
 
 def write_csv(df: DataFrame, path: str, quoted: bool) -> None:
-    """Write an export in one of the two dialects (header line, one folder of parts)."""
-    writer = (df.write.mode("overwrite").option("header", True)
+    """Write an export in one of the two dialects (header line, one folder of parts) to a
+    new folder; an existing folder is never replaced."""
+    writer = (df.write.mode("errorifexists").option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").option("dateFormat", "yyyy-MM-dd"))
     if quoted:

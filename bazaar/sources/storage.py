@@ -11,7 +11,8 @@ previous version current.
 Each attempt writes a fresh folder named after its load time (plus a short random
 suffix), so a rerun never overwrites the version readers are using; rerunning a stopped
 run with the same load time writes the same rows again and switches to them, so nothing
-is duplicated. Old versions are kept (nothing here deletes data). Each commit is one
+is duplicated. Old versions are kept: every write goes to a folder that did not exist
+(``errorifexists``), so nothing here deletes or replaces data. Each commit is one
 small file in its own folder, so concurrent writers never share a temporary directory,
 and the manifest is read once per ``Lake`` object.
 
@@ -87,7 +88,7 @@ class Lake:
     def write(self, df: DataFrame, layer: str, table: str, version: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version and make it current. Returns its folder."""
         path = self.version_path(layer, table, version)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -104,7 +105,7 @@ class Lake:
         # Each commit writes its own folder, so concurrent writers never share a job's
         # temporary output directory.
         folder = f"{self.manifest_path}/commit={now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(folder)
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(folder)
         versions = self._versions()
         for layer, table, version in entries:
             versions[(layer, table)] = version

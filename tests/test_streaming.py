@@ -78,3 +78,17 @@ def test_stream_bronze_over_many_batches_rejects_late_conflicts(spark, scratch_d
     reasons = {r.reject_reason for r in S.stream_interactions_quarantine(spark, landing, lake)
                .filter(F.col("interaction_id") == victim_id).collect()}
     assert reasons == {"conflicting rows for key"}
+
+
+def test_a_replayed_batch_counts_once(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    folder = f"{scratch_dir}/sink"
+    # Made-up partials: batch 0 was written twice (a replay after a crash), batch 1 once.
+    rows = spark.createDataFrame([("a", 1)], "k string, n bigint")
+    rows.write.parquet(f"{folder}/data/batch=0/attempt=20260101T000000000000-aaaa")
+    rows.write.parquet(f"{folder}/data/batch=0/attempt=20260101T000001000000-bbbb")
+    rows.write.parquet(f"{folder}/data/batch=1/attempt=20260101T000002000000-cccc")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("batch", T.LongType())])
+    assert S._read_batches(spark, folder, schema).count() == 2
