@@ -11,7 +11,7 @@ Layout:
 * ``bazaar.schemas``    the six table specifications
 * ``bazaar.functions``  column expressions (ids, text, flags, dates, bands)
 * ``bazaar.sources``    raw readers, CSV ingestion, versioned table storage, Bronze loads
-* ``bazaar.operators``  reusable DataFrame operators (dedup, accounts, audits, graphs, OLS)
+* ``bazaar.operators``  reusable DataFrame operators (dedup, accounts, salted top-k, graphs)
 * ``bazaar.plans``      the jobs: audits, Silver, Gold, reconciliation, metrics, models
 * ``bazaar.streaming``  Structured Streaming versions of the clickstream and order jobs
 """

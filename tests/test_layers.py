@@ -145,3 +145,12 @@ def test_silver_job_writes_the_cleansed_table(spark, scratch_dir):
     expected = S.silver_sessions(B.bronze_accepted(raw_table(spark, src, "session_info"), BY_NAME["session_info"], TS))
     assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     assert written.schema["is_converted"].dataType.simpleString() == "int"
+
+
+def test_scan_table_reads_the_current_version(spark, scratch_dir):
+    from bazaar.sources.storage import scan_table
+
+    lake = Lake(spark, scratch_dir)
+    lake.write(spark.createDataFrame([(1,)], "n int"), "reports", "demo", "v1")
+    lake.write(spark.createDataFrame([(2,)], "n int"), "reports", "demo", "v2")
+    assert [r.n for r in scan_table(spark, "reports", "demo", scratch_dir).collect()] == [2]
