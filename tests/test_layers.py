@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from bazaar.plans import gold as G
-from bazaar.plans import pipeline as P
+from bazaar.plans import runs as P
 from bazaar.plans import reconcile as RC
 from bazaar.plans import silver as S
 from bazaar.schemas import ALL_TABLES, BY_NAME
