@@ -89,7 +89,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .select("a", F.col("m").alias("b")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node (column ``node``) with the smallest node id reachable from it
     over undirected ``edges`` (``a``, ``b``). Returns ``node``, ``component``.
 
@@ -97,19 +97,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
     the edge count from growing and turn every component into a star around its
     smallest node in O(log^2 n) rounds, independent of the graph's diameter. Per-node
     minima are partially aggregated ``groupBy``s, so a hub costs one small buffer per
-    task. The loop ends when no edge points at a node that itself points further down."""
+    task. The loop ends when the edges form stars: every child has one parent, and no
+    parent is itself a child."""
     current = (edges.filter(F.col("a") != F.col("b"))
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
-    for _ in range(max_iter):
+    while True:
         # Each star step reads its input twice, so every round is checkpointed; there
         # are only O(log^2 n) rounds.
         current = _small_star(_large_star(current)).checkpoint(eager=True)
-        parents = current.select(F.col("b").alias("a")).distinct()
-        unfinished = current.join(parents, "a", "left_semi").limit(1).count()
-        if not unfinished:
+        roles = (current.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+                 .unionByName(current.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+                 .groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")))
+        if roles.filter(F.col("up") + F.col("down") > 1).isEmpty():
             break
     star = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    roots = star.select(F.col("component").alias("node")).distinct().withColumn("component", F.col("node"))
-    labelled = star.unionByName(roots)
-    return (nodes.select("node").distinct().join(labelled, "node", "left")
+    return (nodes.select("node").distinct().join(star, "node", "left")
             .select("node", F.coalesce("component", F.col("node")).alias("component")))
