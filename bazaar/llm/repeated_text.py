@@ -89,33 +89,33 @@ def _merged(docs: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFram
     return pd.DataFrame({"doc_id": docs[first], "start": start[first], "end": reach[np.append(first[1:], len(docs)) - 1]})
 
 
-def repeated_runs(docs: DataFrame, length: int = 100, cores_per_shard: int = 4000) -> DataFrame:
-    """Runs (``doc_id``, ``start``, ``end``) covered by strings that also start earlier.
-    ``docs`` has one row per ``doc_id``, a long."""
+def repeated_runs(docs: DataFrame, length: int = 100, cores_per_shard: int = 4000,
+                  most_per_core: int = 20_000) -> DataFrame:
+    """Runs (``doc_id``, ``start``, ``end``) covered by strings that also start earlier; a
+    run may end past its text. ``docs`` has one row per ``doc_id``, a long."""
     span = length - CORE + 1
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(doc, len(raw), *fingerprints(raw, length)) for doc, raw in zip(batch["doc_id"], map(_bytes, batch["text"]))]
-            sizes = [len(f[2]) for f in found]
-            rows = pd.DataFrame({"core": np.concatenate([f[2] for f in found]).view(np.int64), "around": np.concatenate([f[3] for f in found]).view(np.int64),
-                                 "doc_id": np.repeat([f[0] for f in found], sizes), "at": np.concatenate([f[4] for f in found]),
-                                 "size": np.repeat([f[1] for f in found], sizes)})
+            found = [(doc, *fingerprints(raw, length)) for doc, raw in zip(batch["doc_id"], map(_bytes, batch["text"]))]
+            sizes = [len(f[1]) for f in found]
+            rows = pd.DataFrame({"core": np.concatenate([f[1] for f in found]).view(np.int64), "around": np.concatenate([f[2] for f in found]).view(np.int64),
+                                 "doc_id": np.repeat([f[0] for f in found], sizes), "at": np.concatenate([f[3] for f in found])})
             # Equal surroundings within a batch need no shuffle: only the first can be new.
             rows = rows.sort_values(["doc_id", "at"])
             rows["later"] = rows.duplicated(["core", "around"])
             yield rows
 
     seen = stored(docs.select("doc_id", "text").mapInPandas(
-        scan, "core long, around long, doc_id long, at long, size long, later boolean"))
+        scan, "core long, around long, doc_id long, at long, later boolean"))
     firsts = seen.filter("NOT later")
     common = firsts.groupBy("core").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("core")
-    met = stored(firsts.join(common, "core").select("core", "around", "doc_id", "at", "size"))
-    origins = stored(met.groupBy("core", "around").agg(F.min(F.struct("doc_id", "at", "size")).alias("origin")))
+    met = stored(firsts.join(common, "core").select("core", "around", "doc_id", "at"))
+    origins = stored(met.groupBy("core", "around").agg(F.min(F.struct("doc_id", "at")).alias("origin")))
     settled = (met.join(origins, ["core", "around"]).filter((F.col("doc_id") != F.col("origin.doc_id")) | (F.col("at") != F.col("origin.at")))
-               .select("doc_id", "at", "size").unionByName(seen.filter("later").select("doc_id", "at", "size"))
+               .select("doc_id", "at").unionByName(seen.filter("later").select("doc_id", "at"))
                .select("doc_id", F.greatest(F.col("at") - (span - 1), F.lit(0)).alias("start"),
-                       F.least(F.col("at") + length, "size").alias("end")))
+                       (F.col("at") + length).alias("end")))
 
     kinds = origins.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
     open_cores = stored(origins.join(kinds, "core").select("core", "kinds", "origin.doc_id", "origin.at"))
@@ -137,7 +137,7 @@ def repeated_runs(docs: DataFrame, length: int = 100, cores_per_shard: int = 400
 
     shards = max(1, parts.count() // cores_per_shard)
     run = "doc_id long, start long, end long"
-    matched = (parts.filter(F.col("kinds") <= cores_per_shard)
+    matched = (parts.filter(F.col("kinds") <= most_per_core)
                .groupBy(F.pmod(F.xxhash64("core"), F.lit(shards))).applyInPandas(compare, run))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,7 +147,7 @@ def repeated_runs(docs: DataFrame, length: int = 100, cores_per_shard: int = 400
                 yield pd.DataFrame({"string": Runs(np.frombuffer(part, np.uint8)).hash(at, at + length).view(np.int64), "doc_id": doc, "start": start + at})
 
     # Surroundings of a core that would overfill a shard are compared string by string, in partial aggregates.
-    strings = stored(parts.filter(F.col("kinds") > cores_per_shard).mapInPandas(spell, "string long, doc_id long, start long"))
+    strings = stored(parts.filter(F.col("kinds") > most_per_core).mapInPandas(spell, "string long, doc_id long, start long"))
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     spelled = (strings.join(earliest, "string").filter(F.struct("doc_id", "start") > F.col("first"))
                .select("doc_id", "start", (F.col("start") + length).alias("end")))
@@ -171,7 +171,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             rows = []
             for doc, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
                 raw, spans = (text or "").encode("utf-8", "replace"), []
-                for start, end in sorted((r["start"], r["end"]) for r in (runs if runs is not None else [])):
+                for start, end in sorted((r["start"], min(r["end"], len(raw))) for r in (runs if runs is not None else [])):
                     if spans and start <= spans[-1][1]:
                         spans[-1][1] = max(spans[-1][1], end)
                     else:

@@ -111,15 +111,19 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """For each suffix in text order, the length of its common prefix with the suffix
-    before it in ``order``, up to ``most``; found by halving steps over hashed runs."""
+    before it in ``order``, up to ``most``.
+
+    Lengths grow by halving steps over hashed runs. Suffixes that can't reach ``most`` any
+    more drop out, so shorter lengths may be understated."""
     before = np.full(len(text), len(text), np.int64)
     before[order[1:]] = order[:-1]
-    runs, shared, at = Runs(text), np.zeros(len(text), np.int64), np.arange(len(text))
-    step = 1 << (most.bit_length() - 1)
-    while step:
-        a, b = at + shared, before + shared
-        fits = np.flatnonzero((np.maximum(a, b) + step <= len(text)) & (shared + step <= most))
-        equal = runs.hash(a[fits], a[fits] + step) == runs.hash(b[fits], b[fits] + step)
-        shared[fits[equal]] += step
-        step //= 2
+    runs, shared = Runs(text), np.zeros(len(text), np.int64)
+    at = np.flatnonzero(np.maximum(before, np.arange(len(text))) + most <= len(text))
+    done = 0
+    while done < most:
+        step = -(-(most - done) // 2)
+        a, b = at + done, before[at] + done
+        at = at[runs.hash(a, a + step) == runs.hash(b, b + step)]
+        done += step
+        shared[at] = done
     return shared
