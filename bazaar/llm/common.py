@@ -36,6 +36,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, a stored table of narrow rows, with a hint to broadcast it if it has at
+    most ``most_rows`` rows. So texts that it is joined with stay where they are; a larger
+    table is left to a shuffled join."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
 def numbered(df: DataFrame, group: str, order: str, output: str, rows_per_block: int = 100_000) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps.
 

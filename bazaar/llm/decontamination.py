@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import read_documents, stored
+from bazaar.llm.common import broadcast_small, read_documents, stored
 from bazaar.llm.hashing import SEPARATED, word_hashes, word_ngrams
 
 
@@ -87,7 +87,7 @@ def _contaminated_by(docs: DataFrame, items: DataFrame, least_score: float) -> D
     counts = seeds.join(hits.groupBy("seed").agg(F.countDistinct("doc_id").alias("docs")), "seed")
     least = counts.groupBy("item_id").agg(F.min("docs").alias("least"))
     rare = counts.join(least, "item_id").filter(F.col("docs") <= F.greatest(F.lit(10), 4 * F.col("least"))).select("item_id", "seed")
-    pairs = hits.join(rare, "seed").groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))
+    pairs = broadcast_small(stored(hits.join(rare, "seed").groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

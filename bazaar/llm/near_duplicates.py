@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import read_documents, stored
+from bazaar.llm.common import broadcast_small, read_documents, stored
 from bazaar.llm.hashing import STEP, mixed, word_hashes, word_ngrams
 from bazaar.operators.graph import connected_components
 
@@ -92,7 +92,7 @@ def star_candidates(signed: DataFrame) -> DataFrame:
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets are at least ``least_percent`` % alike."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = broadcast_small(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

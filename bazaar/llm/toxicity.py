@@ -18,12 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import read_documents
+from bazaar.llm.common import broadcast_small, read_documents, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6, 7)
 THRESHOLD = 0.3
-LEAST_SURPRISE = 8.0
+LEAST_SURPRISE = 11.0
 
 
 def features(word: str) -> list[str]:
@@ -74,9 +74,10 @@ def marginals(evidence: list[np.ndarray], moves: np.ndarray) -> list[np.ndarray]
 
 
 def _surprise(hits: int, others: int, rows: int, other_rows: int) -> float:
-    """Log-likelihood gain of giving a feature its own rate of toxic documents."""
+    """Log-likelihood gain of giving a feature its own rate of toxic documents; 0 if most
+    documents that have it aren't toxic."""
     n, rate = hits + others, rows / (rows + other_rows)
-    if hits / n <= rate:
+    if hits / n <= max(rate, 0.6):
         return 0.0
     return hits * np.log(hits / n / rate) + (others * np.log(others / n / (1 - rate)) if others else 0.0)
 
@@ -108,12 +109,12 @@ def _distinct(texts: list[list[str]]) -> list[int]:
     """Rows whose texts aren't near copies of earlier ones.
 
     Copies would make any of their rare words look informative. Near copies share most
-    of their long words, and so nearly always one of the four smallest by hash."""
+    runs of three words, and so nearly always one of the four smallest by hash."""
     seen: set = set()
     kept = []
     for row, words in enumerate(texts):
-        long = {w.encode() for w in words if len(w) >= 8}
-        marks = {(seed, min(zlib.crc32(w, seed) for w in long)) for seed in range(4)} if long else {" ".join(words)}
+        runs = np.array([zlib.crc32(" ".join(words[i:i + 3]).encode()) for i in range(max(1, len(words) - 2))], np.uint64)
+        marks = {(k, int((runs * np.uint64(k) % np.uint64(4294967291)).min())) for k in (1, 40503, 69069, 1664525)}
         if not marks & seen:
             kept.append(row)
         seen |= marks
@@ -174,7 +175,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) ->
     chosen = (known.join(per_label, "toxic")
               .filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * sample_rows
                       * F.when(F.col("toxic") == 1, 0.25).otherwise(0.75) / F.col("rows")))
-    rows = docs.select("doc_id", "text").filter("text IS NOT NULL").join(chosen, "doc_id").toPandas().sort_values(["doc_id", "text"])
+    rows = docs.select("doc_id", "text").filter("text IS NOT NULL").join(broadcast_small(stored(chosen)), "doc_id").toPandas().sort_values(["doc_id", "text"])
     return fit_spans(rows["text"].tolist(), rows["toxic"].to_numpy() == 1)
 
 
