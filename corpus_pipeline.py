@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm import decontamination, mixing, near_duplicates, sharding, toxicity
-from bazaar.llm.common import read_documents, stored
+from bazaar.llm.common import broadcast_small, read_documents, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates. Rows with a null id stay; of rows
     that repeat an id, one stays."""
-    copies = near_duplicates.near_duplicates(docs).filter("NOT kept").select("doc_id")
+    copies = broadcast_small(stored(near_duplicates.near_duplicates(docs).filter("NOT kept").select("doc_id")))
     kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     if docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").isEmpty():
         return kept
@@ -32,12 +32,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without a benchmark item, whole or edited."""
     found = decontamination.contaminated(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_small(stored(found.select("doc_id").distinct())), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; rows that repeat an id are drawn alike."""
-    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
+    copies = broadcast_small(stored(mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id"))
+                                    .agg(F.max("copies").alias("_copies")).filter("_copies > 0")))
     return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns))
 
