@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import read_documents
+from bazaar.llm.common import broadcast_small, read_documents, stored
 
 COLUMNS = 4096
 NO_LANGUAGE = "und"
@@ -80,7 +80,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 4000, centroids: int =
     labelled = labelled.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL")
     per_language = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     share = F.lit(float(sample_rows)) / F.count(F.lit(1)).over(Window.partitionBy()) / F.col("rows")
-    chosen = (labelled.join(per_language.withColumn("share", share), "lang")
+    shares = broadcast_small(stored(per_language.select("lang", share.alias("share"))))
+    chosen = (labelled.join(shares, "lang")
               .filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30)))
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
