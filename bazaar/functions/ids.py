@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # 8-4-4-4-12 hexadecimal digits, any case.
 GUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
 
-# 1-based (start, length) character ranges of a GUID in the order SQL Server compares
-# ``uniqueidentifier`` values: the last group first, then backwards through the byte pairs.
+# 1-based (start, length) character ranges of a GUID in the order in which the source
+# compares them: the last group first, then backwards through the byte pairs.
 GUID_COMPARE_RANGES = ((25, 12), (20, 4), (17, 2), (15, 2), (12, 2), (10, 2), (7, 2), (5, 2),
                        (3, 2), (1, 2))
 
@@ -34,6 +34,6 @@ def is_guid(c: str | Column) -> Column:
 
 
 def guid_order_key(c: str | Column) -> Column:
-    """A string whose plain order is SQL Server's ``uniqueidentifier`` order."""
+    """A string whose plain order is the source's order of GUIDs: last group first."""
     u = norm_id(c)
     return F.concat(*[F.substring(u, start, length) for start, length in GUID_COMPARE_RANGES])

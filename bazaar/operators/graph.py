@@ -24,7 +24,7 @@ def _keep(df: DataFrame, round_no: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative_error: float = 1e-5,
              max_iter: int = 300) -> DataFrame:
     """Stationary scores on ``nodes`` (column ``node``) over weighted ``edges``
     (``src``, ``dst``, ``weight``).
@@ -32,7 +32,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     Each node passes ``damping`` of its score to its targets in proportion to edge
     weight; nodes without out-edges spread theirs evenly; every node also receives
     ``(1 - damping) / N``. Scores sum to 1. Stops when the L1 change of a round is below
-    ``tol``."""
+    ``relative_error`` of an even share; raises if ``max_iter`` rounds don't get there."""
     nodes = nodes.select("node").distinct().checkpoint()
     n = nodes.count()
     if n == 0:
@@ -61,8 +61,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                         F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling")).first()
         ranks = new
         dangling = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
+        if stats["delta"] is not None and stats["delta"] < relative_error / n:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds")
     return ranks.select("node", "rank")
 
 

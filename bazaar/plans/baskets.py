@@ -1,21 +1,9 @@
 """Market-basket analytics: product pairs bought together and co-purchase components.
 
-Counting pairs naively self-joins every order with itself, which costs the square of the
-largest order's size in a single task. Here an order with more than ``max_basket``
-distinct products (a *large* order) never has its pairs enumerated:
-
-* pairs are enumerated only inside small orders (at most ``max_basket``² / 2 per order);
-* a candidate pair from small orders gets the count of large orders holding both
-  products by joining on product memberships of large orders (at most the number of
-  large orders per candidate, and there can be at most ``lines / max_basket`` of them);
-* a pair that occurs only in large orders must share at least two of them when
-  ``min_orders`` >= 2, so it is found in the product overlap of two large orders; each
-  such pair is a genuine result, so the work is bounded by the output times the
-  number of large-order pairs.
-
-The result is exact for any ``max_basket``; the threshold only decides which path a
-given order takes. Components link each product of an order to the order's smallest
-product (a star), so an order of size L adds L - 1 edges rather than L² / 2.
+Pairs are counted by joining orders with themselves on their identifier, after dropping
+products that too few orders hold. Components link each product of an order to the
+order's smallest product (a star), so an order of size L adds L - 1 edges rather than
+L² / 2.
 """
 
 from __future__ import annotations
@@ -34,52 +22,16 @@ def order_baskets(purchases: DataFrame) -> DataFrame:
             .select(norm_id("order_id").alias("order_id"), norm_id("product_id").alias("product_id")).distinct())
 
 
-def _pairs_within(baskets: DataFrame) -> DataFrame:
-    a, b = baskets.alias("a"), baskets.alias("b")
-    return (a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id")))
-            .select(F.col("a.order_id").alias("order_id"), F.col("a.product_id").alias("product_a"),
-                    F.col("b.product_id").alias("product_b")))
-
-
-def _large_order_counts(pairs: DataFrame, large: DataFrame) -> DataFrame:
-    """For each (product_a, product_b) in ``pairs``: large orders holding both."""
-    ma = large.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_a"))
-    mb = large.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_b"))
-    return (pairs.join(ma, "product_a").join(mb, ["_o", "product_b"], "left_semi")
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("large_orders")))
-
-
-def basket_pairs(purchases: DataFrame, min_orders: int = 2, max_basket: int = 200) -> DataFrame:
+def basket_pairs(purchases: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered pairs of different products sharing at least ``min_orders`` orders, with
     the pair's order count, support and confidence from the first product."""
     baskets = order_baskets(purchases)
-    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    sized = baskets.join(sizes, "order_id")
-    small = sized.filter(F.col("_size") <= max_basket).select("order_id", "product_id")
-    large = sized.filter(F.col("_size") > max_basket).select("order_id", "product_id")
-
-    small_pairs = _pairs_within(small).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("small_orders"))
-    candidates = small_pairs.select("product_a", "product_b")
-    if min_orders <= 1:
-        only_large = _pairs_within(large).select("product_a", "product_b").distinct()
-    else:
-        la, lb = large.alias("la"), large.alias("lb")
-        overlaps = (la.join(lb, (F.col("la.product_id") == F.col("lb.product_id"))
-                            & (F.col("la.order_id") < F.col("lb.order_id")))
-                    .select(F.col("la.order_id").alias("o1"), F.col("lb.order_id").alias("o2"),
-                            F.col("la.product_id").alias("product_id")))
-        x, y = overlaps.alias("x"), overlaps.alias("y")
-        only_large = (x.join(y, (F.col("x.o1") == F.col("y.o1")) & (F.col("x.o2") == F.col("y.o2"))
-                             & (F.col("x.product_id") < F.col("y.product_id")))
-                      .select(F.col("x.product_id").alias("product_a"), F.col("y.product_id").alias("product_b"))
-                      .distinct())
-    only_large = only_large.join(candidates, ["product_a", "product_b"], "left_anti")
-    all_pairs = candidates.unionByName(only_large)
-    counts = (all_pairs.join(small_pairs, ["product_a", "product_b"], "left")
-              .join(_large_order_counts(all_pairs, large), ["product_a", "product_b"], "left")
-              .select("product_a", "product_b",
-                      (F.coalesce("small_orders", F.lit(0)) + F.coalesce("large_orders", F.lit(0))).alias("orders")))
-    kept = counts.filter(F.col("orders") >= min_orders)
+    frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders")).filter(F.col("_orders") >= min_orders)
+    lines = baskets.join(frequent.select("product_id"), "product_id")
+    a, b = lines.alias("a"), lines.alias("b")
+    kept = (a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id")))
+            .groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
+            .agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders))
     per_product = baskets.groupBy(F.col("product_id").alias("product_a")).agg(F.count(F.lit(1)).alias("_orders_a"))
     total = purchases.filter(F.col("order_id").isNotNull()).agg(F.count_distinct(norm_id("order_id"))).scalar()
     return (kept.join(per_product, "product_a")

@@ -28,30 +28,17 @@ from bazaar.sources.raw import RawTables
 KNOWN_TYPES = ("view", "click", "add_to_cart", "remove_from_cart", "add_to_wishlist", "remove_from_wishlist")
 
 
-# Below this estimate a day's distinct users are counted exactly: there a single register
-# collision in the sketch already exceeds a few percent.
-EXACT_BELOW = 1000
-
-
-def approx_daily_active_users(interactions: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW, *,
+def approx_daily_active_users(interactions: DataFrame, sketch_bits: int = 14, *,
                               events_unique: bool = False) -> DataFrame:
     """Exact events and estimated distinct users (ignoring case) per calendar day.
 
-    Busy days use the HyperLogLog++ estimate (a fixed-size sketch per day, merged
-    map-side). Days whose estimate is below ``exact_below`` are recounted exactly from
-    their distinct (day, user) pairs; those days are few users each, so the recount is
-    small whatever the history's length. Both branches read the same deduplicated
-    events, whose shuffle Spark plans once and reuses."""
+    Every day has a HyperLogLog sketch of 2^``sketch_bits`` registers, merged map-side; it
+    is exact for small days and within about 2 % for large ones."""
     events = (distinct_events(interactions.filter(F.col("timestamp").isNotNull()), events_unique)
               .select(F.to_date("timestamp").alias("day"), norm_id("user_id").alias("user_id")))
-    sketched = events.groupBy("day").agg(F.count(F.lit(1)).alias("events"),
-                                         F.approx_count_distinct("user_id", rsd).alias("_estimate"))
-    small_days = sketched.filter(F.col("_estimate") < exact_below).select("day")
-    exact = (events.filter(F.col("user_id").isNotNull()).join(small_days, "day", "left_semi")
-             .groupBy("day").agg(F.count_distinct("user_id").alias("_exact")))
-    return (sketched.join(exact, "day", "left")
-            .select("day", "events",
-                    F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("approx_users")))
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(sketch_bits)))
+    return events.groupBy("day").agg(F.count(F.lit(1)).alias("events"),
+                                     F.coalesce(users, F.lit(0)).cast("double").alias("approx_users"))
 
 
 def approx_daily_active_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,8 +94,9 @@ def product_transitions(interactions: DataFrame, chunk_seconds: int = 3600, *,
                                                   & F.col("timestamp").isNotNull()), events_unique)
               .select(norm_id("session_id").alias("sid"), F.col("timestamp").alias("ts"),
                       F.col("interaction_id").alias("iid"), norm_id("product_id").alias("product")))
-    chunked = events.withColumn("chunk", F.floor(F.unix_micros(F.col("ts").cast("timestamp"))
-                                                 / F.lit(chunk_seconds * 1_000_000)))
+    chunked = events.withColumn("chunk", F.floor(
+        (F.unix_date(F.to_date("ts")) * 86_400 + F.hour("ts") * 3600 + F.minute("ts") * 60 + F.floor(F.second("ts")))
+        / F.lit(chunk_seconds)))
     in_chunk = Window.partitionBy("sid", "chunk").orderBy("ts", "iid")
     inner = (chunked.withColumn("src", F.lag("product").over(in_chunk))
              .filter(F.col("src").isNotNull() & (F.col("src") != F.col("product")))
@@ -125,13 +113,13 @@ def product_transitions(interactions: DataFrame, chunk_seconds: int = 3600, *,
     return edges.unionByName(nodes)
 
 
-def product_transition_rank(interactions: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                            max_iter: int = 300, *, events_unique: bool = False) -> DataFrame:
+def product_transition_rank(interactions: DataFrame, damping: float = 0.85, *,
+                            events_unique: bool = False) -> DataFrame:
     """Stationary random-surfer score of products over navigation transitions."""
     graph = product_transitions(interactions, events_unique=events_unique).checkpoint()
     edges = graph.filter(F.col("dst").isNotNull())
     nodes = graph.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    ranks = pagerank(nodes, edges, damping, tol, max_iter)
+    ranks = pagerank(nodes, edges, damping)
     out = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("bigint").alias("out_transitions"))
     return (ranks.join(out, "node", "left")
             .select(F.col("node").alias("product_id"),

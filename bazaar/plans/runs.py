@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +105,7 @@ def medallion_refresh(spark: SparkSession, source_dir: str, root: str | None = N
     load_ts = load_ts or default_load_ts()
     run = f"medallion-{version_for(load_ts)}"
     if not _stage_done(lake, run, "bronze"):
-        results = load_bronze(spark, {s.name: raw_table(spark, source_dir, s.name) for s in ALL_TABLES}, lake, load_ts)
+        results = load_bronze(spark, {s.name: partial(raw_table, spark, source_dir, s.name) for s in ALL_TABLES}, lake, load_ts)
         failed = [r for r in results if r.status != "SUCCEEDED"]
         if failed:
             raise RuntimeError(f"bronze load failed for {[r.table_name for r in failed]}: {failed[0].error}")

@@ -150,5 +150,7 @@ def load_silver_all_job(spark: SparkSession, source_dir: str, root: str | None =
     from bazaar.sources.bronze import load_bronze_all_job
 
     lake = Lake(spark, root)
-    load_bronze_all_job(spark, source_dir, lake.root, load_ts)
+    failed = [r["table_name"] for r in load_bronze_all_job(spark, source_dir, lake.root, load_ts).filter("status = 'FAILED'").collect()]
+    if failed:
+        raise RuntimeError(f"bronze load failed for {', '.join(failed)}; silver is unchanged")
     return load_silver(spark, lake, load_ts)

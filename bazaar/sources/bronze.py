@@ -25,11 +25,14 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaar.functions import is_guid
 from bazaar.schemas import ALL_TABLES, BY_NAME, TableSpec
@@ -146,6 +149,12 @@ class LoadResult:
     error: str | None = None
 
 
+def stored_schema(spec: TableSpec) -> T.StructType:
+    """What a stored Bronze version holds; an empty one has no file to tell it."""
+    return T.StructType([*spec.schema.fields, T.StructField("_reason", T.StringType()), T.StructField("_rows", T.LongType()),
+                         T.StructField("_status", T.StringType())])
+
+
 def write_bronze_version(raw: DataFrame, spec: TableSpec, lake: Lake, load_ts: dt.datetime,
                          max_rejects: int | None = None) -> tuple[LoadResult, str]:
     """Stage and write one table as a new, not yet current, version; the counts are
@@ -155,7 +164,7 @@ def write_bronze_version(raw: DataFrame, spec: TableSpec, lake: Lake, load_ts: d
     path = lake.version_path("bronze", spec.name, version)
     stage_bronze(raw, spec, load_ts).write.mode("errorifexists").partitionBy("_status").parquet(path)
     counts = {r["_status"]: (r["n"], r["rows"]) for r in
-              lake.spark.read.parquet(path).groupBy("_status")
+              lake.spark.read.schema(stored_schema(spec)).parquet(path).groupBy("_status")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("_rows").alias("rows")).collect()}
     loaded = counts.get(ACCEPTED, (0, 0))[0]
     rejected = counts.get(REJECTED, (0, 0))[0]
@@ -177,14 +186,14 @@ def load_bronze_table(raw: DataFrame, spec: TableSpec, lake: Lake, load_ts: dt.d
 def read_bronze(lake: Lake, table: str) -> DataFrame:
     """The current Bronze table (accepted rows of the newest committed load)."""
     spec = BY_NAME[table]
-    return (lake.spark.read.parquet(lake.current_path("bronze", table))
+    return (lake.spark.read.schema(stored_schema(spec)).parquet(lake.current_path("bronze", table))
             .filter(F.col("_status") == ACCEPTED).select(*spec.column_names))
 
 
 def read_quarantine(lake: Lake, table: str) -> DataFrame:
     """Rejected rows of the newest committed load, with their reason and row count."""
     spec = BY_NAME[table]
-    return (lake.spark.read.parquet(lake.current_path("bronze", table))
+    return (lake.spark.read.schema(stored_schema(spec)).parquet(lake.current_path("bronze", table))
             .filter(F.col("_status") == REJECTED)
             .select(*spec.column_names, F.col("_reason").alias("reject_reason"), F.col("_rows").alias("rows")))
 
@@ -268,16 +277,17 @@ REPORT_COLUMNS = "table_name string, status string, rows_read bigint, rows_loade
                  "seconds double, error string"
 
 
-def load_bronze(spark: SparkSession, tables: dict[str, DataFrame], lake: Lake, load_ts: dt.datetime,
+def load_bronze(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], lake: Lake, load_ts: dt.datetime,
                 max_rejects: int | None = None, parallel: int = 6) -> list[LoadResult]:
-    """Load every table in ``tables`` as concurrent Spark jobs. A failure is recorded and
+    """Load every table in ``tables``, which opens them by name, as concurrent Spark jobs. A
+    failure, a table that can't be opened too, is recorded and
     the others still load; the tables that succeeded become current together in one
     manifest commit, and a failed table keeps its previous version."""
 
     def one(spec: TableSpec) -> tuple[LoadResult, str | None]:
         started = time.monotonic()
         try:
-            return write_bronze_version(tables[spec.name], spec, lake, load_ts, max_rejects)
+            return write_bronze_version(tables[spec.name](), spec, lake, load_ts, max_rejects)
         except Exception as exc:
             return LoadResult(spec.name, "FAILED", 0, 0, 0, time.monotonic() - started, str(exc)[:1000]), None
 
@@ -295,7 +305,7 @@ def load_bronze_all_job(spark: SparkSession, source_dir: str, root: str | None =
     """Load the six raw tables of ``source_dir`` and store and return the load report."""
     lake = Lake(spark, root)
     load_ts = load_ts or default_load_ts()
-    tables = {s.name: raw_table(spark, source_dir, s.name) for s in ALL_TABLES}
+    tables = {s.name: partial(raw_table, spark, source_dir, s.name) for s in ALL_TABLES}
     results = load_bronze(spark, tables, lake, load_ts, max_rejects)
     report = spark.createDataFrame([tuple(r.__dict__.values()) for r in results], REPORT_COLUMNS)
     lake.write(report.coalesce(1), "reports", "bronze_load", new_version(load_ts))

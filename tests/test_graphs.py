@@ -8,17 +8,15 @@ from bazaar.plans import clickstream as CS
 from tests.conftest import assert_same_rows, data_dir, duck
 
 
-@pytest.mark.parametrize("max_basket", [200, 2, 1])
-def test_basket_pairs_exact_for_any_large_order_threshold(spark, max_basket):
+def test_basket_pairs_match_sql(spark):
     src = data_dir("sf0.01")
-    purchases = spark.read.parquet(f"{src}/purchase_info.parquet")
-    assert_same_rows(BK.basket_pairs(purchases, max_basket=max_basket), BK.BASKET_PAIRS_SQL, src)
+    assert_same_rows(BK.basket_pairs(spark.read.parquet(f"{src}/purchase_info.parquet")), BK.BASKET_PAIRS_SQL, src)
 
 
-def test_basket_pairs_with_min_orders_one_and_large_orders(spark):
+def test_basket_pairs_with_min_orders_one(spark):
     src = data_dir("odd")
     purchases = spark.read.parquet(f"{src}/purchase_info.parquet")
-    got = {(r.product_a, r.product_b): r.orders for r in BK.basket_pairs(purchases, min_orders=1, max_basket=2).collect()}
+    got = {(r.product_a, r.product_b): r.orders for r in BK.basket_pairs(purchases, min_orders=1).collect()}
     sql = BK.BASKET_PAIRS_SQL.replace("HAVING count(*) >= 2", "")
     want = {(r[0], r[1]): r[2] for r in duck(src).execute(sql).fetchall()}
     assert got == want
@@ -112,3 +110,21 @@ def test_components_of_a_long_path_and_isolated_nodes(spark):
     assert len(got) == n + 2
     assert {got[f"n{i:04d}"] for i in range(n)} == {"n0000"}
     assert got[f"n{n:04d}"] == f"n{n:04d}" and got[f"n{n + 1:04d}"] == f"n{n + 1:04d}"
+
+
+def test_components_join_children_with_two_parents(spark):
+    from bazaar.operators.graph import connected_components
+
+    edges = spark.createDataFrame([(1, 4), (3, 4), (3, 5), (2, 5)], "a long, b long")
+    nodes = spark.range(1, 7).withColumnRenamed("id", "node")
+    got = sorted(tuple(r) for r in connected_components(nodes, edges).collect())
+    assert got == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 6)]
+
+
+def test_unfinished_ranks_raise(spark):
+    from bazaar.operators.graph import pagerank
+
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 2), (3, 2, 1)], "src long, dst long, weight long")
+    nodes = spark.range(1, 4).withColumnRenamed("id", "node")
+    with pytest.raises(RuntimeError):
+        pagerank(nodes, edges, max_iter=2)

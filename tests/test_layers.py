@@ -154,3 +154,19 @@ def test_scan_table_reads_the_current_version(spark, scratch_dir):
     lake.write(spark.createDataFrame([(1,)], "n int"), "reports", "demo", "v1")
     lake.write(spark.createDataFrame([(2,)], "n int"), "reports", "demo", "v2")
     assert [r.n for r in scan_table(spark, "reports", "demo", scratch_dir).collect()] == [2]
+
+
+def test_a_missing_table_is_reported_and_an_empty_one_loads(spark, scratch_dir):
+    from bazaar.plans.silver import load_silver_all_job
+    from bazaar.sources.bronze import load_bronze_all_job, read_bronze
+    from bazaar.sources.storage import Lake
+
+    source, root = f"{scratch_dir}/landing", f"{scratch_dir}/lake"
+    for name in ("user_info", "product_info", "session_info", "interaction_info", "purchase_info"):
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        (table.limit(0) if name == "purchase_info" else table).write.parquet(f"{source}/{name}.parquet")
+    report = {r.table_name: r for r in load_bronze_all_job(spark, source, root).collect()}
+    assert {n: r.status for n, r in report.items() if r.status != "SUCCEEDED"} == {"review_info": "FAILED"}
+    assert report["purchase_info"].rows_loaded == 0 and read_bronze(Lake(spark, root), "purchase_info").count() == 0
+    with pytest.raises(RuntimeError):
+        load_silver_all_job(spark, source, root)
