@@ -1,14 +1,16 @@
 """Pipeline runs: provisioning the layers and the end-to-end medallion refresh.
 
 ``medallion_refresh`` runs Bronze loads, the Bronze audit, the Silver rebuild, the Gold
-table and the sign-off. Each finished stage is recorded in the lake's manifest under the
-run's load time, so rerunning the same load time after a stop resumes at the first
-unfinished stage; stages write new table versions, so a rerun never duplicates rows.
+table and the sign-off. The table versions of each finished stage are recorded in the
+lake's manifest under the run's load time, so rerunning the same load time after a stop
+switches back to them and resumes at the first unfinished stage; stages write new table
+versions, so a rerun never duplicates rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
@@ -35,23 +37,20 @@ def silver_schema(spec) -> T.StructType:
 
 def provision_layers(spark: SparkSession, root: str | None = None, reset: bool = False) -> DataFrame:
     """Create the Bronze and Silver namespaces with their twelve empty typed tables and
-    the Gold namespace. Existing tables are kept unless ``reset`` is asked for, in which
+    the Gold namespace with its empty behaviour table. Existing tables are kept unless ``reset`` is asked for, in which
     case an empty version becomes current (earlier versions stay on storage)."""
     lake = Lake(spark, root)
-    rows, todo = [], []
-    for layer in ("bronze", "silver"):
-        for spec in ALL_TABLES:
-            schema = spec.schema if layer == "bronze" else silver_schema(spec)
-            if lake.exists(layer, spec.name) and not reset:
-                rows.append((layer, spec.name, len(schema), "kept"))
-            else:
-                todo.append((layer, spec, schema))
-                rows.append((layer, spec.name, len(schema), "reset" if reset else "created"))
+    gold = gold_behavior({s.name: spark.createDataFrame([], silver_schema(s)) for s in ALL_TABLES}).schema
+    tables = [*[("bronze", s.name, s.schema) for s in ALL_TABLES], *[("silver", s.name, silver_schema(s)) for s in ALL_TABLES],
+              ("gold", "behavior", gold)]
+    todo = [t for t in tables if reset or not lake.exists(*t[:2])]
+    rows = [(layer, name, len(schema), "kept" if (layer, name, schema) not in todo else "reset" if reset else "created")
+            for layer, name, schema in tables]
 
     def create(item) -> tuple[str, str, str]:
-        layer, spec, schema = item
+        layer, name, schema = item
         version = new_version(dt.datetime.now())
-        path = lake.version_path(layer, spec.name, version)
+        path = lake.version_path(layer, name, version)
         empty = spark.createDataFrame([], schema)
         if layer == "bronze":
             empty = empty.selectExpr("*", "CAST(NULL AS STRING) AS _reason", "CAST(NULL AS BIGINT) AS _rows",
@@ -59,12 +58,11 @@ def provision_layers(spark: SparkSession, root: str | None = None, reset: bool =
             empty.write.mode("errorifexists").partitionBy("_status").parquet(path)
         else:
             empty.write.mode("errorifexists").parquet(path)
-        return layer, spec.name, version
+        return layer, name, version
 
     if todo:
         with ThreadPoolExecutor(max_workers=6) as pool:
             lake.commit_many(list(pool.map(create, todo)))
-    rows.append(("gold", "behavior", 19, "view"))
     return spark.createDataFrame(rows, "layer string, table_name string, columns int, status string")
 
 
@@ -89,12 +87,18 @@ def provision_layers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return provisioned.join(landing_check(spark, source_dir), "table_name", "left")
 
 
-def _stage_done(lake: Lake, run: str, stage: str) -> bool:
-    return lake.current_version("runs", f"{run}/{stage}") is not None
-
-
-def _mark(lake: Lake, run: str, stage: str) -> None:
-    lake.commit("runs", f"{run}/{stage}", "done")
+def _stage(lake: Lake, run: str, tables: list[tuple[str, str]], work: Callable[[], object]) -> None:
+    """Do ``work``, which makes new versions of ``tables`` (layer, name) current, and record
+    these versions for ``run``. If the run has done it before, the versions that it made
+    become current again instead, whatever other runs wrote since."""
+    made = [(layer, name, lake.current_version(run, f"{layer}/{name}")) for layer, name in tables]
+    if all(version for *_, version in made):
+        changed = [(layer, name, version) for layer, name, version in made if lake.current_version(layer, name) != version]
+        if changed:
+            lake.commit_many(changed)
+        return
+    work()
+    lake.commit_many([(run, f"{layer}/{name}", lake.current_version(layer, name)) for layer, name in tables])
 
 
 def medallion_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -103,28 +107,33 @@ def medallion_refresh(spark: SparkSession, source_dir: str, root: str | None = N
     sign-off verdicts (check_name, expected, actual, status)."""
     lake = Lake(spark, root)
     load_ts = load_ts or default_load_ts()
-    run = f"medallion-{version_for(load_ts)}"
-    if not _stage_done(lake, run, "bronze"):
+    run = f"run-{version_for(load_ts)}"
+
+    def bronze(table: str) -> DataFrame:
+        return read_bronze(lake, table)
+
+    def load() -> None:
         results = load_bronze(spark, {s.name: partial(raw_table, spark, source_dir, s.name) for s in ALL_TABLES}, lake, load_ts)
         failed = [r for r in results if r.status != "SUCCEEDED"]
         if failed:
             raise RuntimeError(f"bronze load failed for {[r.table_name for r in failed]}: {failed[0].error}")
-        _mark(lake, run, "bronze")
-    bronze = {s.name: read_bronze(lake, s.name) for s in ALL_TABLES}
-    if not _stage_done(lake, run, "audit"):
-        lake.write(bronze_quality_report(bronze).coalesce(1), "reports", "bronze_quality", new_version(load_ts))
-        _mark(lake, run, "audit")
-    if not _stage_done(lake, run, "silver"):
-        load_silver(spark, lake, load_ts)
-        _mark(lake, run, "silver")
-    if not _stage_done(lake, run, "gold"):
-        lake.write(gold_behavior({s.name: read_silver(lake, s.name) for s in ALL_TABLES}), "gold", "behavior",
-                   new_version(load_ts))
-        _mark(lake, run, "gold")
-    if not _stage_done(lake, run, "signoff"):
-        report = gold_signoff(bronze["interaction_info"], bronze["purchase_info"], lake.read("gold", "behavior"))
+
+    def audit() -> None:
+        report = bronze_quality_report({s.name: bronze(s.name) for s in ALL_TABLES})
+        lake.write(report.coalesce(1), "reports", "bronze_quality", new_version(load_ts))
+
+    def build_gold() -> None:
+        lake.write(gold_behavior({s.name: read_silver(lake, s.name) for s in ALL_TABLES}), "gold", "behavior", new_version(load_ts))
+
+    def sign_off() -> None:
+        report = gold_signoff(bronze("interaction_info"), bronze("purchase_info"), lake.read("gold", "behavior"))
         lake.write(report.coalesce(1), "reports", "gold_signoff", new_version(load_ts))
-        _mark(lake, run, "signoff")
+
+    _stage(lake, run, [("bronze", s.name) for s in ALL_TABLES], load)
+    _stage(lake, run, [("reports", "bronze_quality")], audit)
+    _stage(lake, run, [("silver", s.name) for s in ALL_TABLES], lambda: load_silver(spark, lake, load_ts))
+    _stage(lake, run, [("gold", "behavior")], build_gold)
+    _stage(lake, run, [("reports", "gold_signoff")], sign_off)
     return lake.read("reports", "gold_signoff")
 
 

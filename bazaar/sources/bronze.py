@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from bazaar.functions import is_guid
 from bazaar.schemas import ALL_TABLES, BY_NAME, TableSpec
+from bazaar.sources.csv import ingest_csv
 from bazaar.sources.raw import raw_table
 from bazaar.sources.storage import Lake, version_for
 
@@ -99,22 +100,30 @@ def _with_defaults(df: DataFrame, spec: TableSpec, load_ts: dt.datetime) -> Data
     return df
 
 
+def _rows_per_key(candidates: DataFrame, spec: TableSpec) -> DataFrame:
+    """Row count, smallest and largest row of every well-formed key."""
+    row = F.struct(*spec.column_names, "_reason")
+    return (candidates.filter(F.col(spec.key).isNotNull() & is_guid(spec.key)).groupBy(spec.key)
+            .agg(F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi")))
+
+
+def _consistent_rows(per_key: DataFrame, spec: TableSpec) -> DataFrame:
+    """The row of every key whose rows are all alike. The key column is the grouping key
+    itself (not the struct's copy), so the output keeps the aggregate's hash partitioning,
+    and the optimizer knows that the key is unique and drops left joins nobody reads."""
+    return (per_key.filter(F.col("_lo").eqNullSafe(F.col("_hi")))
+            .select(*[F.col(c) if c == spec.key else F.col("_lo")[c].alias(c) for c in spec.column_names],
+                    F.col("_lo")["_reason"].alias("_reason"), "_rows"))
+
+
 def stage_bronze(raw: DataFrame, spec: TableSpec, load_ts: dt.datetime) -> DataFrame:
     """Every distinct input row with ``_status`` (accepted or rejected), ``_reason`` and
     ``_rows`` (input rows it stands for, repeats included)."""
     cols = spec.column_names
     cand = normalized(raw, spec)
     valid_key = F.col(spec.key).isNotNull() & is_guid(spec.key)
-    row = F.struct(*cols, "_reason")
-
-    per_key = (cand.filter(valid_key).groupBy(spec.key)
-               .agg(F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi")))
-    # The key column is the grouping key itself (not the struct's copy), so the output
-    # keeps the aggregate's hash partitioning by key and a later join on it needs no shuffle.
-    single = (per_key.filter(F.col("_lo").eqNullSafe(F.col("_hi")))
-              .select(*[F.col(c) if c == spec.key else F.col("_lo")[c].alias(c) for c in cols],
-                      F.col("_lo")["_reason"].alias("_reason"), "_rows"))
-    single = single.withColumn("_status", F.when(F.col("_reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)))
+    per_key = _rows_per_key(cand, spec)
+    single = _consistent_rows(per_key, spec).withColumn("_status", F.when(F.col("_reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)))
 
     # Same aggregate as above (all three functions referenced), so the shuffle is shared.
     conflicted_keys = (per_key.filter((F.col("_rows") > 0) & ~F.col("_lo").eqNullSafe(F.col("_hi")))
@@ -134,8 +143,8 @@ def stage_bronze(raw: DataFrame, spec: TableSpec, load_ts: dt.datetime) -> DataF
 
 def bronze_accepted(raw: DataFrame, spec: TableSpec, load_ts: dt.datetime | None = None) -> DataFrame:
     """The rows a load would accept, without writing anything."""
-    staged = stage_bronze(raw, spec, load_ts or default_load_ts())
-    return staged.filter(F.col("_status") == ACCEPTED).select(*spec.column_names)
+    rows = _consistent_rows(_rows_per_key(normalized(raw, spec), spec), spec).filter("_reason IS NULL")
+    return _with_defaults(rows.withColumn("_status", F.lit(ACCEPTED)), spec, load_ts or default_load_ts()).select(*spec.column_names)
 
 
 @dataclass
@@ -235,11 +244,24 @@ LOAD_BRONZE_PURCHASES_SQL = accepted_rows_sql(BY_NAME["purchase_info"])
 
 # ---------------------------------------------------------------- jobs over a landing folder
 
+REPORT_COLUMNS = "table_name string, status string, rows_read bigint, rows_loaded bigint, rows_rejected bigint, " \
+                 "seconds double, error string"
+
+
+def store_load_report(lake: Lake, results: list[LoadResult], load_ts: dt.datetime, report: str = "bronze_load") -> DataFrame:
+    """Store one row per loaded table as the current ``report`` and return it."""
+    rows = lake.spark.createDataFrame([tuple(r.__dict__.values()) for r in results], REPORT_COLUMNS)
+    lake.write(rows.coalesce(1), "reports", report, new_version(load_ts))
+    return lake.read("reports", report)
+
+
 def _load_one(spark: SparkSession, source_dir: str, table: str, root: str | None,
               load_ts: dt.datetime | None) -> DataFrame:
+    """Load one table; its counts become the report ``bronze_load_<table>``."""
     lake = Lake(spark, root)
-    spec = BY_NAME[table]
-    load_bronze_table(raw_table(spark, source_dir, table), spec, lake, load_ts or default_load_ts())
+    load_ts = load_ts or default_load_ts()
+    result = load_bronze_table(raw_table(spark, source_dir, table), BY_NAME[table], lake, load_ts)
+    store_load_report(lake, [result], load_ts, f"bronze_load_{table}")
     return read_bronze(lake, table)
 
 
@@ -273,10 +295,6 @@ def load_bronze_reviews_job(spark: SparkSession, source_dir: str, root: str | No
     return _load_one(spark, source_dir, "review_info", root, load_ts)
 
 
-REPORT_COLUMNS = "table_name string, status string, rows_read bigint, rows_loaded bigint, rows_rejected bigint, " \
-                 "seconds double, error string"
-
-
 def load_bronze(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], lake: Lake, load_ts: dt.datetime,
                 max_rejects: int | None = None, parallel: int = 6) -> list[LoadResult]:
     """Load every table in ``tables``, which opens them by name, as concurrent Spark jobs. A
@@ -306,8 +324,15 @@ def load_bronze_all_job(spark: SparkSession, source_dir: str, root: str | None =
     lake = Lake(spark, root)
     load_ts = load_ts or default_load_ts()
     tables = {s.name: partial(raw_table, spark, source_dir, s.name) for s in ALL_TABLES}
-    results = load_bronze(spark, tables, lake, load_ts, max_rejects)
-    report = spark.createDataFrame([tuple(r.__dict__.values()) for r in results], REPORT_COLUMNS)
-    lake.write(report.coalesce(1), "reports", "bronze_load", new_version(load_ts))
-    return lake.read("reports", "bronze_load").select(
-        "table_name", "status", "rows_read", "rows_loaded", "rows_rejected", "seconds")
+    return store_load_report(lake, load_bronze(spark, tables, lake, load_ts, max_rejects), load_ts).drop("error")
+
+
+def load_bronze_csv(spark: SparkSession, folder: str, root: str | None = None, load_ts: dt.datetime | None = None,
+                    max_rejects: int | None = None) -> DataFrame:
+    """Load a folder of CSV exports (``users.csv``, ``products.csv``, ``sessions.csv``,
+    ``interactions.csv``, ``purchases.csv``, ``reviews.csv``; each a file or a folder of
+    part files) into Bronze; store and return the load report with the errors."""
+    lake = Lake(spark, root)
+    load_ts = load_ts or default_load_ts()
+    tables = {s.name: partial(ingest_csv, spark, f"{folder.rstrip('/')}/{s.csv_file}", s) for s in ALL_TABLES}
+    return store_load_report(lake, load_bronze(spark, tables, lake, load_ts, max_rejects), load_ts)

@@ -134,5 +134,9 @@ class Lake:
 
 
 def scan_table(spark: SparkSession, layer: str, table: str, root: str | None = None) -> DataFrame:
-    """The current version of a lake table, for inspection or further queries."""
-    return Lake(spark, root).read(layer, table)
+    """The current version of a lake table, for inspection or further queries. Bronze
+    tables show their accepted rows; the rejected ones are in the quarantine."""
+    from bazaar.sources.bronze import read_bronze
+
+    lake = Lake(spark, root)
+    return read_bronze(lake, table) if layer == "bronze" else lake.read(layer, table)

@@ -3,6 +3,8 @@ import pytest
 from bazaar.schemas import ALL_TABLES, BY_NAME
 from bazaar.sources import bronze as B
 from bazaar.sources.csv import ingest_csv, write_csv
+from bazaar.sources.raw import raw_table
+from bazaar.sources.storage import Lake
 from tests.conftest import data_dir
 
 
@@ -44,3 +46,15 @@ def test_unconvertible_values_are_rejected_by_the_load(spark, scratch_dir):
     status = {r.purchase_id[-1]: (r._status, r._reason) for r in staged}
     assert status["1"] == ("accepted", None)
     assert status["2"][0] == "rejected" and "quantity" in status["2"][1]
+
+
+def test_a_folder_of_csv_exports_loads_like_parquet(spark, scratch_dir):
+    source, load_ts = data_dir("sf0.001"), B.default_load_ts()
+    for spec in ALL_TABLES:
+        write_csv(spark.read.parquet(f"{source}/{spec.name}.parquet"), f"{scratch_dir}/exports/{spec.csv_file}", quoted=spec.quoted)
+    report = B.load_bronze_csv(spark, f"{scratch_dir}/exports", f"{scratch_dir}/lake", load_ts).collect()
+    assert {r.status for r in report} == {"SUCCEEDED"} and len(report) == len(ALL_TABLES)
+    lake = Lake(spark, f"{scratch_dir}/lake")
+    for spec in ALL_TABLES:
+        want = B.bronze_accepted(raw_table(spark, source, spec.name), spec, load_ts)
+        assert sorted(map(tuple, B.read_bronze(lake, spec.name).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -170,3 +170,34 @@ def test_a_missing_table_is_reported_and_an_empty_one_loads(spark, scratch_dir):
     assert report["purchase_info"].rows_loaded == 0 and read_bronze(Lake(spark, root), "purchase_info").count() == 0
     with pytest.raises(RuntimeError):
         load_silver_all_job(spark, source, root)
+
+
+def test_provisioned_tables_read_as_empty_with_their_types(spark, scratch_dir):
+    from bazaar.sources.storage import scan_table
+
+    P.provision_layers(spark, scratch_dir)
+    for spec in ALL_TABLES:
+        for layer, schema in (("bronze", spec.schema), ("silver", P.silver_schema(spec))):
+            table = scan_table(spark, layer, spec.name, scratch_dir)
+            assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in schema]
+            assert table.isEmpty()
+    assert scan_table(spark, "gold", "behavior", scratch_dir).columns == list(G.GOLD_COLUMNS)
+
+
+def test_a_single_load_stores_its_report_and_scans_show_accepted_rows(spark, scratch_dir):
+    from bazaar.sources.storage import scan_table
+
+    loaded = B.load_bronze_users_job(spark, data_dir("odd"), scratch_dir, TS)
+    report = Lake(spark, scratch_dir).read("reports", "bronze_load_user_info").first()
+    assert report.rows_rejected > 0 and report.rows_loaded == loaded.count()
+    scanned = scan_table(spark, "bronze", "user_info", scratch_dir)
+    assert scanned.columns == BY_NAME["user_info"].column_names and scanned.count() == report.rows_loaded
+
+
+def test_a_resumed_run_returns_to_its_own_tables(spark, scratch_dir):
+    refresh = lambda folder, ts: sorted(map(tuple, P.medallion_refresh(spark, data_dir(folder), scratch_dir, ts).collect()))
+    first = refresh("sf0.001", TS)
+    gold = Lake(spark, scratch_dir).current_version("gold", "behavior")
+    assert refresh("odd", TS + dt.timedelta(hours=1)) != first
+    assert refresh("sf0.001", TS) == first
+    assert Lake(spark, scratch_dir).current_version("gold", "behavior") == gold

@@ -41,3 +41,10 @@ def test_scans_read_only_the_needed_columns(spark):
     assert "ReadSchema: struct<total_amount:decimal(10,2)>" in plan
     plan = _plan(funnel.session_conversion_rate_job(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<is_converted:string>" in plan
+
+
+@pytest.mark.parametrize("job", [reconcile.recon_grain_job, reconcile.recon_row_count_job, reconcile.recon_revenue_job],
+                         ids=lambda j: j.__name__)
+def test_reconciliation_scans_only_events_and_order_lines(spark, job):
+    files = {path.rsplit("/", 1)[-1] for path in job(spark, data_dir("sf0.001")).inputFiles()}
+    assert files == {"interaction_info.parquet", "purchase_info.parquet"}
