@@ -132,8 +132,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, least_percent: int
                                    .dropDuplicates(["doc_id"])))
     links = stored(confirmed_links(docs, pairs, shingle_words, least_percent))
     labels = connected_components(firsts.select(F.col("first").alias("node")), links)
-    return (signed.join(firsts, ["n_shingles", "set_key"], "left")
-            .join(labels.withColumnRenamed("node", "first"), "first", "left")
+    # Sets get their component first: documents then meet a hot group of copies in one join only.
+    components = firsts.join(labels.withColumnRenamed("node", "first"), "first").drop("first")
+    return (signed.join(components, ["n_shingles", "set_key"], "left")
             .groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"),
                                    F.coalesce(F.min("component"), F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
