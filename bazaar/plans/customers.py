@@ -88,19 +88,21 @@ def age_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- customer_lifetime_value
 
-def _banded_spend(users: DataFrame, purchases: DataFrame) -> DataFrame:
-    accounts = resolve_accounts(users, ("age",)).select("user_id", age_band("age").alias("age_band"))
+def _banded_spend(users: DataFrame, purchases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Accounts with their age band, the attributes ``by`` and their spend, if any."""
+    accounts = resolve_accounts(users, ("age", *by)).select("user_id", *by, age_band("age").alias("age_band"))
     return accounts.join(spend_per_user(purchases), "user_id", "left")
 
 
-def customer_lifetime_value(users: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Revenue to date per buying customer in each age band, ranked by that value."""
-    buyers = _banded_spend(users, purchases).filter(F.col("lines") > 0)
-    per_band = buyers.groupBy("age_band").agg(F.count(F.lit(1)).alias("customers"),
+def customer_lifetime_value(users: DataFrame, purchases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue to date per buying customer in each age band, ranked by that value. Account
+    attributes in ``by`` (such as country) slice the result; each slice has its own ranks."""
+    buyers = _banded_spend(users, purchases, by).filter(F.col("lines") > 0)
+    per_band = buyers.groupBy(*by, "age_band").agg(F.count(F.lit(1)).alias("customers"),
                                               _money("revenue").alias("revenue"))
     clv = F.try_divide(F.col("revenue").cast("double"), F.col("customers").cast("double"))
     return (per_band.withColumn("clv", clv)
-            .withColumn("clv_rank", F.row_number().over(Window.orderBy(F.col("clv").desc(), "age_band"))))
+            .withColumn("clv_rank", F.row_number().over(Window.partitionBy(*by).orderBy(F.col("clv").desc(), "age_band"))))
 
 
 _SPEND_SQL = """
@@ -128,9 +130,10 @@ def customer_lifetime_value_job(spark: SparkSession, source_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- revenue_per_user
 
-def revenue_per_user(users: DataFrame, purchases: DataFrame) -> DataFrame:
-    """ARPU per age band: revenue over all accounts in the band, buyers or not."""
-    per_band = _banded_spend(users, purchases).groupBy("age_band").agg(
+def revenue_per_user(users: DataFrame, purchases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """ARPU per age band: revenue over all accounts in the band, buyers or not. Account
+    attributes in ``by`` slice the result."""
+    per_band = _banded_spend(users, purchases, by).groupBy(*by, "age_band").agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if(F.col("lines") > 0).alias("buyers"),
         _money("revenue").alias("revenue"))

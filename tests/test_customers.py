@@ -1,6 +1,7 @@
 import pytest
 
 from bazaar.plans import customers as C
+from bazaar.sources.raw import RawTables
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -25,3 +26,11 @@ def test_matches_reference_sql(spark, folder, job, sql):
 def test_age_segments_has_all_bands(spark):
     rows = C.age_segments_job(spark, data_dir("sf0.001")).collect()
     assert sorted(r.age_band for r in rows) == sorted(C.AGE_BANDS)
+
+
+def test_slices_add_up_to_the_whole(spark):
+    raw = RawTables(spark, data_dir("sf0.01"))
+    for measure in (C.customer_lifetime_value, C.revenue_per_user):
+        whole = {r.age_band: r.revenue for r in measure(raw.users, raw.purchases).collect()}
+        slices = measure(raw.users, raw.purchases, by=("gender", "loyalty_tier")).groupBy("age_band").sum("revenue").collect()
+        assert {r[0]: r[1] for r in slices} == whole
