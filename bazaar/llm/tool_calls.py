@@ -9,28 +9,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import stored
+from bazaar.llm.common import broadcast_small, stored
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``level`` of each call: 0 without a dependency, else
-    one more than the highest of those in ``uses``.
+    """``conv_id``, ``call_id`` and ``level`` of the calls that the order of turns puts wrong.
 
-    Each round places the calls whose dependencies all have a level. Dependencies on
-    unknown calls don't count. Calls in a cycle, or behind one, are left out."""
-    nodes = stored(calls.select("conv_id", "call_id").distinct())
-    edges = stored(calls.select("conv_id", "call_id", F.explode("uses").alias("use")).distinct()
-                   .join(nodes.withColumnRenamed("call_id", "use"), ["conv_id", "use"]))
-    placed = stored(nodes.join(edges, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(0)))
-    newest, waiting = placed, edges
-    while not newest.isEmpty():
-        waiting = stored(waiting.join(newest.select("conv_id", F.col("call_id").alias("use"), F.lit(True).alias("ready")),
-                                      ["conv_id", "use"], "left").filter("ready IS NULL").drop("ready"))
-        level = newest.first()["level"] + 1
-        rest = nodes.join(placed, ["conv_id", "call_id"], "left_anti")
-        newest = stored(rest.join(waiting, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(level)))
-        placed = placed.unionByName(newest)
-    return placed
+    Where calls only use earlier ones, the order by ``turn`` and ``call_id`` already has each
+    call behind those it uses, so long conversations cost no rounds. In the other conversations a
+    call's level is one more than the highest of those it uses; calls that use nothing are at
+    level 0 and aren't listed. Each round places the calls whose last dependency has a level.
+    Uses of unknown calls don't count. Calls in a cycle, or behind one, get a null level."""
+    key = ["conv_id", "call_id"]
+    place = F.struct("turn", "call_id")
+    used = calls.select("conv_id", F.col("call_id").alias("use"), place.alias("used_place"))
+    edges = stored(calls.select(*key, place.alias("place"), F.explode("uses").alias("use")).distinct()
+                   .join(used, ["conv_id", "use"]).select(*key, "use", (F.col("used_place") >= F.col("place")).alias("late")))
+    tangled = broadcast_small(stored(edges.filter("late").select("conv_id").distinct()))
+    waiting = stored(edges.join(tangled, "conv_id", "left_semi").drop("late"))
+    levels, level, left = waiting.select(*key, F.lit(0).alias("level")).limit(0), 0, waiting.count()
+    while left:
+        level += 1
+        callers = waiting.select(*key).distinct()
+        still = stored(waiting.join(callers.withColumnRenamed("call_id", "use"), ["conv_id", "use"], "left_semi"))
+        before, left = left, still.count()
+        if left == before:
+            return levels.unionByName(callers.withColumn("level", F.lit(None).cast("int")))
+        levels = levels.unionByName(stored(callers.join(still, key, "left_anti").withColumn("level", F.lit(level))))
+        waiting = still
+    return levels
 
 
 def _fits(value: Column, kind: Column) -> Column:
@@ -52,7 +59,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
 
     ``problems`` lists ``cycle``, ``no result``, ``unknown tool``, ``bad JSON``, and missing,
     mistyped or unknown arguments by name. If an identifier repeats, the first call by turn
-    and the smallest result count. Calls without an identifier or conversation are left out;
+    and the smallest result count; if a tool repeats, its smallest schema. Calls without an identifier or conversation are left out;
     results without a call link with nothing. In ``json``, keys are sorted and there is no
     white space."""
     key = ["conv_id", "call_id"]
@@ -60,8 +67,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     unique = stored(calls.filter("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*key)
                     .agg(F.min(row).alias("call")).select(*key, "call.*"))
     answers = results.groupBy(*key).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
-    known = schemas.select("tool", "fields").dropDuplicates(["tool"])
-    linked = (unique.join(call_levels(unique), key, "left").join(answers, key, "left").join(known, "tool", "left")
+    known = broadcast_small(stored(schemas.groupBy("tool").agg(F.min("fields").alias("fields"))))
+    levels = call_levels(unique).withColumn("late", F.lit(True))
+    linked = (unique.join(levels, key, "left").join(answers, key, "left").join(known, "tool", "left")
+              .withColumn("level", F.when(F.col("late"), F.col("level")).otherwise(0))
               .withColumn("parsed", F.try_parse_json("arguments"))
               .withColumn("given", F.from_json("arguments", "map<string, variant>")))
     is_object = F.coalesce(F.schema_of_variant("parsed").startswith("OBJECT"), F.lit(False))
