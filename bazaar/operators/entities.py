@@ -1,8 +1,8 @@
 """Entity-resolution operators shared by the metrics.
 
 * :func:`distinct_events` keeps one clickstream row per ``interaction_id``. Re-delivered
-  events are exact copies, so deduplicating on the (upper-cased) id alone hashes one
-  column instead of the whole row.
+  events are exact copies, so it compares whole rows: that needs no sort. Callers select
+  the columns they use first.
 * :func:`resolve_accounts` gives one row per account id (ignoring case). An account whose
   rows differ in any attribute keeps its id but has NULL attributes. It uses ``min`` and
   ``max`` of a struct per key, a fixed-size aggregation buffer that is combined map-side,
@@ -24,7 +24,7 @@ def distinct_events(interactions: DataFrame, unique: bool = False) -> DataFrame:
     """One row per interaction id (upper-cased); exact repeats collapse. With ``unique``
     the input is already one row per event (a Silver table) and no shuffle is spent."""
     events = interactions.withColumn("interaction_id", norm_id("interaction_id"))
-    return events if unique else events.dropDuplicates(["interaction_id"])
+    return events if unique else events.distinct()
 
 
 def resolve_accounts(users: DataFrame, attributes: tuple[str, ...] = USER_ATTRIBUTES) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.plans.audits import bronze_quality_report
-from bazaar.plans.gold import gold_behavior
+from bazaar.plans.gold import gold_behavior, publish_gold
 from bazaar.plans.reconcile import gold_signoff
 from bazaar.plans.silver import load_silver, read_silver
 from bazaar.schemas import ALL_TABLES
@@ -133,6 +133,7 @@ def medallion_refresh(spark: SparkSession, source_dir: str, root: str | None = N
     _stage(lake, run, [("reports", "bronze_quality")], audit)
     _stage(lake, run, [("silver", s.name) for s in ALL_TABLES], lambda: load_silver(spark, lake, load_ts))
     _stage(lake, run, [("gold", "behavior")], build_gold)
+    publish_gold(lake)
     _stage(lake, run, [("reports", "gold_signoff")], sign_off)
     return lake.read("reports", "gold_signoff")
 

@@ -5,19 +5,17 @@ For one table the load
 1. upper-cases the key and the GUID reference columns and attaches a reject reason to
    every row that breaks the declared schema (key or reference not a GUID, a required
    value missing, text longer than its declared width, a rating outside 0-255);
-2. collapses exact repeats and rejects every row of a key that still has two or more
-   different rows. Per key it keeps only ``count``, ``min`` and ``max`` of the row as a
-   struct: a fixed-size buffer combined map-side, so a key repeated a billion times
-   costs no more memory than a key seen once. Only keys whose min and max differ are
-   joined back to list their conflicting rows;
+2. collapses exact repeats before any shuffle and rejects every row of a key that still has
+   two or more different rows. Repeats of one row, however many, are one row per task by
+   then;
 3. applies the load defaults to accepted rows (a missing rating average becomes 0.0, a
    missing timestamp becomes the run's ``load_ts``);
 4. writes accepted and rejected rows in **one** pass into a new table version
    partitioned by ``_status``; the Bronze table and the quarantine are the two
    partitions, and the version becomes current only after the write commits.
 
-Rows whose key is missing or malformed never enter the per-key aggregation; they are
-rejected directly, so a flood of NULL keys cannot pile into a single task.
+Rows whose key is missing or malformed are rejected anyway. They are spread by their
+content instead of their key, so a flood of NULL keys cannot pile into a single task.
 """
 
 from __future__ import annotations
@@ -30,7 +28,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,11 +36,13 @@ from bazaar.functions import is_guid
 from bazaar.schemas import ALL_TABLES, BY_NAME, TableSpec
 from bazaar.sources.csv import ingest_csv
 from bazaar.sources.raw import raw_table
-from bazaar.sources.storage import Lake, version_for
+from bazaar.sources.storage import Lake, read_batches, version_for
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 CONFLICT_REASON = "conflicting rows for key"
+# Versions with this prefix are folders that a stream keeps adding batches to.
+STREAMED = "stream-"
 
 
 class LoadRejected(RuntimeError):
@@ -120,24 +120,13 @@ def stage_bronze(raw: DataFrame, spec: TableSpec, load_ts: dt.datetime) -> DataF
     """Every distinct input row with ``_status`` (accepted or rejected), ``_reason`` and
     ``_rows`` (input rows it stands for, repeats included)."""
     cols = spec.column_names
-    cand = normalized(raw, spec)
+    rows = normalized(raw, spec).groupBy(*cols, "_reason").agg(F.count(F.lit(1)).alias("_rows"))
     valid_key = F.col(spec.key).isNotNull() & is_guid(spec.key)
-    per_key = _rows_per_key(cand, spec)
-    single = _consistent_rows(per_key, spec).withColumn("_status", F.when(F.col("_reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)))
-
-    # Same aggregate as above (all three functions referenced), so the shuffle is shared.
-    conflicted_keys = (per_key.filter((F.col("_rows") > 0) & ~F.col("_lo").eqNullSafe(F.col("_hi")))
-                       .select(spec.key))
-    conflicted = (cand.join(conflicted_keys, spec.key, "left_semi")
-                  .groupBy(*cols, "_reason").agg(F.count(F.lit(1)).alias("_rows"))
-                  .select(*cols, F.coalesce("_reason", F.lit(CONFLICT_REASON)).alias("_reason"), "_rows",
-                          F.lit(REJECTED).alias("_status")))
-
-    bad_key = (cand.filter(~valid_key | F.col(spec.key).isNull())
-               .groupBy(*cols, "_reason").agg(F.count(F.lit(1)).alias("_rows"))
-               .withColumn("_status", F.lit(REJECTED)))
-
-    staged = single.unionByName(conflicted).unionByName(bad_key)
+    spread = F.when(valid_key, F.lit(0).cast("long")).otherwise(F.xxhash64(*cols))
+    versions = F.count(F.lit(1)).over(Window.partitionBy(spec.key, spread))
+    reason = F.coalesce("_reason", F.when(versions > 1, F.lit(CONFLICT_REASON)))
+    staged = (rows.select(*cols, reason.alias("_reason"), "_rows")
+              .withColumn("_status", F.when(F.col("_reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))))
     return _with_defaults(staged, spec, load_ts)
 
 
@@ -192,18 +181,38 @@ def load_bronze_table(raw: DataFrame, spec: TableSpec, lake: Lake, load_ts: dt.d
     return result
 
 
+def _streamed_rows(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Rows that a stream delivered so far, with the status and defaults of a batch load. A key
+    may turn out to be conflicting after its first row was written; repeats aren't counted."""
+    row = T.StructType([*spec.schema.fields, T.StructField("_reason", T.StringType()),
+                        T.StructField("_loaded_at", T.TimestampNTZType()), T.StructField("batch", T.LongType())])
+    conflict = T.StructType([T.StructField(spec.key, T.StringType()), T.StructField("batch", T.LongType())])
+    conflicts = read_batches(spark, f"{folder}/conflicts", conflict).select(spec.key).distinct().withColumn("_conflict", F.lit(True))
+    reason = F.coalesce("_reason", F.when(F.col("_conflict"), F.lit(CONFLICT_REASON)))
+    value = {c: F.coalesce(F.col(c), F.when(reason.isNull(), F.col("_loaded_at"))).alias(c) for c in spec.load_time_defaults}
+    return (read_batches(spark, f"{folder}/rows", row).join(conflicts, spec.key, "left")
+            .select(*[value.get(c, F.col(c)) for c in spec.column_names], reason.alias("_reason"), F.lit(1).cast("long").alias("_rows"),
+                    F.when(reason.isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("_status")))
+
+
+def _current_rows(lake: Lake, spec: TableSpec) -> DataFrame:
+    """Accepted and rejected rows of the newest committed load."""
+    path = lake.current_path("bronze", spec.name)
+    if lake.current_version("bronze", spec.name).startswith(STREAMED):
+        return _streamed_rows(lake.spark, path, spec)
+    return lake.spark.read.schema(stored_schema(spec)).parquet(path)
+
+
 def read_bronze(lake: Lake, table: str) -> DataFrame:
     """The current Bronze table (accepted rows of the newest committed load)."""
     spec = BY_NAME[table]
-    return (lake.spark.read.schema(stored_schema(spec)).parquet(lake.current_path("bronze", table))
-            .filter(F.col("_status") == ACCEPTED).select(*spec.column_names))
+    return _current_rows(lake, spec).filter(F.col("_status") == ACCEPTED).select(*spec.column_names)
 
 
 def read_quarantine(lake: Lake, table: str) -> DataFrame:
     """Rejected rows of the newest committed load, with their reason and row count."""
     spec = BY_NAME[table]
-    return (lake.spark.read.schema(stored_schema(spec)).parquet(lake.current_path("bronze", table))
-            .filter(F.col("_status") == REJECTED)
+    return (_current_rows(lake, spec).filter(F.col("_status") == REJECTED)
             .select(*spec.column_names, F.col("_reason").alias("reject_reason"), F.col("_rows").alias("rows")))
 
 

@@ -133,6 +133,20 @@ class Lake:
         return self.current_version(layer, table) is not None
 
 
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows written so far: for each batch only its latest complete attempt, so a batch
+    that was replayed after a crash counts once."""
+    full = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
+    try:
+        written = spark.read.schema(full).parquet(f"{folder}/data")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+    latest = written.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return written.join(latest, ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
+
+
 def scan_table(spark: SparkSession, layer: str, table: str, root: str | None = None) -> DataFrame:
     """The current version of a lake table, for inspection or further queries. Bronze
     tables show their accepted rows; the rejected ones are in the quarantine."""

@@ -98,6 +98,7 @@ def test_medallion_refresh_resumes_without_redoing_stages(spark, scratch_dir):
     gold_version = lake.current_version("gold", "behavior")
     again = sorted(tuple(r) for r in P.medallion_refresh(spark, src, scratch_dir, TS).collect())
     assert first == again
+    assert spark.table("gold_behavior").count() == lake.read("gold", "behavior").count()
     assert lake.current_version("gold", "behavior") == gold_version
 
 

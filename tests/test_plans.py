@@ -48,3 +48,7 @@ def test_scans_read_only_the_needed_columns(spark):
 def test_reconciliation_scans_only_events_and_order_lines(spark, job):
     files = {path.rsplit("/", 1)[-1] for path in job(spark, data_dir("sf0.001")).inputFiles()}
     assert files == {"interaction_info.parquet", "purchase_info.parquet"}
+
+
+def test_the_funnel_hashes_instead_of_sorting(spark):
+    assert "SortAggregate" not in _plan(funnel.conversion_funnel_job(spark, data_dir("sf0.01")))

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from bazaar.plans import funnel as FN
 from bazaar.schemas import INTERACTIONS
-from bazaar.sources.bronze import bronze_accepted
+from bazaar.sources import bronze as B
+from bazaar.sources.bronze import bronze_accepted, read_bronze, read_quarantine
+from bazaar.sources.storage import Lake, read_batches
 from bazaar.streaming import jobs as S
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -56,6 +58,13 @@ def test_stream_bronze_equals_batch_load_and_resumes(spark, scratch_dir):
     first = S.stream_interactions_bronze(spark, src, scratch_dir, load_ts=ts)
     want = bronze_accepted(spark.read.parquet(f"{src}/interaction_info.parquet"), INTERACTIONS, ts)
     assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    lake = Lake(spark, scratch_dir)
+    assert read_bronze(lake, "interaction_info").count() == first.count()
+    rejected = read_quarantine(lake, "interaction_info")
+    assert rejected.count() > 0
+    B.load_bronze_interactions_job(spark, src, f"{scratch_dir}/batch", ts)
+    want = read_quarantine(Lake(spark, f"{scratch_dir}/batch"), "interaction_info")
+    assert sorted(map(tuple, rejected.drop("rows").collect()), key=str) == sorted(map(tuple, want.drop("rows").collect()), key=str)
     again = S.stream_interactions_bronze(spark, src, scratch_dir, load_ts=ts)
     assert again.count() == first.count()
 
@@ -75,7 +84,7 @@ def test_stream_bronze_over_many_batches_rejects_late_conflicts(spark, scratch_d
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     victim_id = victim.first().interaction_id.upper()
     assert got.filter(F.col("interaction_id") == victim_id).count() == 0
-    reasons = {r.reject_reason for r in S.stream_interactions_quarantine(spark, landing, lake)
+    reasons = {r.reject_reason for r in read_quarantine(Lake(spark, lake), "interaction_info")
                .filter(F.col("interaction_id") == victim_id).collect()}
     assert reasons == {"conflicting rows for key"}
 
@@ -91,4 +100,4 @@ def test_a_replayed_batch_counts_once(spark, scratch_dir):
     rows.write.parquet(f"{folder}/data/batch=1/attempt=20260101T000002000000-cccc")
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType()),
                            T.StructField("batch", T.LongType())])
-    assert S._read_batches(spark, folder, schema).count() == 2
+    assert read_batches(spark, folder, schema).count() == 2
