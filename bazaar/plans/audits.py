@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import has_leading_padding, norm_id, parse_catalog_date, reduced_form
-from bazaar.schemas import ALL_TABLES, AUDITED_REFERENCES, BY_NAME, PADDING_COLUMNS
+from bazaar.schemas import ALL_TABLES, AUDITED_REFERENCES, BY_NAME, PADDING_COLUMNS, TableSpec
 from bazaar.sources.bronze import new_version
 from bazaar.sources.raw import RawTables
 from bazaar.sources.storage import Lake
@@ -95,12 +95,18 @@ AUDIT_PADDING_SQL = " UNION ".join(
 
 # ---------------------------------------------------------------- line amounts
 
+AMOUNTS = ("total_amount", "quantity", "unit_price")
+
+
+def wrong_amounts() -> F.Column:
+    """Whether a figure is missing, zero or negative, or the total isn't exactly quantity times unit price."""
+    t, q, p = (F.col(c) for c in AMOUNTS)
+    return t.isNull() | q.isNull() | p.isNull() | (t <= 0) | (q <= 0) | (p <= 0) | (t != q * p)
+
+
 def audit_line_amounts(purchases: DataFrame) -> DataFrame:
-    """Distinct (total, quantity, unit price) where a figure is missing, zero or
-    negative, or the total is not exactly quantity times unit price."""
-    t, q, p = F.col("total_amount"), F.col("quantity"), F.col("unit_price")
-    bad = (t.isNull() | q.isNull() | p.isNull() | (t <= 0) | (q <= 0) | (p <= 0) | (t != q * p))
-    return purchases.filter(bad).select("total_amount", "quantity", "unit_price").distinct()
+    """Distinct (total, quantity, unit price) with wrong amounts."""
+    return purchases.filter(wrong_amounts()).select(*AMOUNTS).distinct()
 
 
 AUDIT_LINE_AMOUNTS_SQL = """
@@ -227,8 +233,7 @@ def audit_review_before_purchase_job(spark: SparkSession, source_dir: str) -> Da
 
 def audit_domain(df: DataFrame, column: str, allowed: tuple[str, ...]) -> DataFrame:
     """Distinct reduced forms (lower-case, trailing spaces removed) outside ``allowed``."""
-    reduced = reduced_form(column)
-    return df.filter(reduced.isNotNull() & ~reduced.isin(*allowed)).select(reduced.alias(column)).distinct()
+    return df.filter(~reduced_form(column).isin(*allowed)).select(reduced_form(column).alias(column)).distinct()
 
 
 def audit_device_domain_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -401,32 +406,45 @@ def _checklist() -> list[tuple[str, str, str, str]]:
     return rows
 
 
+def _own_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Violations of the checks that need no other table, from one scan of ``df``.
+
+    Each row names what it violates by check, column and the values that tell violations
+    apart; equal ones are counted together before the shuffle."""
+    key = norm_id(spec.key)
+    checks = [("primary_key", spec.key, F.lit(True), key)]
+    checks += [("padding", c, has_leading_padding(c), F.to_json(F.struct(key, F.col(c)))) for c in PADDING_COLUMNS.get(spec.name, ())]
+    checks += {
+        "purchase_info": [("line_amount", "total_amount", wrong_amounts(), F.to_json(F.struct(*AMOUNTS)))],
+        "session_info": [("device_domain", "device_type", ~reduced_form("device_type").isin(*DEVICE_TYPES), reduced_form("device_type"))],
+        "interaction_info": [("interaction_domain", "interaction_type", ~reduced_form("interaction_type").isin(*INTERACTION_TYPES),
+                              reduced_form("interaction_type"))],
+        "user_info": [("age_range", "age", ~F.col("age").between(*AGE_RANGE), F.to_json(F.struct(key, F.col("age"))))],
+        "review_info": [("rating_range", "rating", ~F.col("rating").between(*RATING_RANGE), F.lit(""))],
+    }.get(spec.name, [])
+    found = F.array_compact(F.array(*[F.when(wrong, F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"),
+                                                             value.alias("value"))) for check, column, wrong, value in checks]))
+    values = df.select(F.inline(found)).groupBy("check_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    violations = (F.when(F.col("check_name") == "primary_key", ((F.col("rows") > 1) | F.col("value").isNull()).cast("long"))
+                  .when(F.col("check_name") == "rating_range", F.col("rows")).otherwise(1))
+    return (values.groupBy("check_name", "column_name").agg(F.sum(violations).alias("violations"))
+            .withColumn("table_name", F.lit(spec.name)))
+
+
 def bronze_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One violation count per check (38 rows) under four pillars."""
     spark = tables["user_info"].sparkSession
 
-    def counted(df: DataFrame, check: str, table: str | F.Column, column: str | F.Column) -> DataFrame:
-        t = F.lit(table) if isinstance(table, str) else table
-        c = F.lit(column) if isinstance(column, str) else column
-        return df.groupBy(t.alias("table_name"), c.alias("column_name")).agg(F.count(F.lit(1)).alias("violations")) \
-            .withColumn("check_name", F.lit(check))
-
-    keys = audit_primary_keys(tables)
-    key_of = F.create_map(*[F.lit(x) for s in ALL_TABLES for x in (s.name, s.key)])
-    found = [
-        counted(keys, "primary_key", F.col("table_name"), key_of[F.col("table_name")]),
-        counted(audit_padding(tables), "padding", F.col("table_name"), F.col("column_name")),
-        counted(audit_line_amounts(tables["purchase_info"]), "line_amount", "purchase_info", "total_amount"),
+    def counted(df: DataFrame, check: str, table: str, column: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "violations")
+
+    found = [_own_violations(tables[spec.name], spec) for spec in ALL_TABLES]
+    found += [
         counted(audit_purchase_before_signup(tables["purchase_info"], tables["user_info"]), "purchase_before_signup",
                 "purchase_info", "order_date"),
         counted(audit_review_before_purchase(tables["review_info"], tables["purchase_info"]), "review_before_purchase",
                 "review_info", "review_date"),
-        counted(audit_domain(tables["session_info"], "device_type", DEVICE_TYPES), "device_domain", "session_info",
-                "device_type"),
-        counted(audit_domain(tables["interaction_info"], "interaction_type", INTERACTION_TYPES), "interaction_domain",
-                "interaction_info", "interaction_type"),
-        counted(audit_age_range(tables["user_info"]), "age_range", "user_info", "age"),
-        counted(audit_rating_range(tables["review_info"]), "rating_range", "review_info", "rating"),
     ]
     for child, refs in AUDITED_REFERENCES.items():
         parents = {p: tables[p] for _, p in refs}

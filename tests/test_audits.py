@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from bazaar.plans import audits as A
@@ -43,11 +45,16 @@ def test_bronze_quality_report_counts_equal_the_audits(spark, scratch_dir):
               for r in A.bronze_quality_report_job(spark, src, scratch_dir).collect()}
     assert len(report) == 38
     con = duck(src)
-    assert report[("line_amount", "purchase_info", "total_amount")] == len(con.execute(A.AUDIT_LINE_AMOUNTS_SQL).fetchall())
-    assert report[("age_range", "user_info", "age")] == len(con.execute(A.AUDIT_AGE_RANGE_SQL).fetchall())
-    assert report[("primary_key", "user_info", "user_id")] == sum(
-        1 for r in con.execute(A.AUDIT_PRIMARY_KEYS_SQL).fetchall() if r[0] == "user_info")
-    padding = con.execute(A.AUDIT_PADDING_SQL).fetchall()
-    assert report[("padding", "user_info", "loyalty_tier")] == sum(1 for r in padding if r[1] == "loyalty_tier")
+    for check, table, column, sql in [
+            ("line_amount", "purchase_info", "total_amount", A.AUDIT_LINE_AMOUNTS_SQL), ("age_range", "user_info", "age", A.AUDIT_AGE_RANGE_SQL),
+            ("rating_range", "review_info", "rating", A.AUDIT_RATING_RANGE_SQL),
+            ("device_domain", "session_info", "device_type", A.AUDIT_DEVICE_DOMAIN_SQL),
+            ("interaction_domain", "interaction_info", "interaction_type", A.AUDIT_INTERACTION_DOMAIN_SQL)]:
+        assert report[(check, table, column)] == len(con.execute(sql).fetchall())
+    keys = Counter(r[0] for r in con.execute(A.AUDIT_PRIMARY_KEYS_SQL).fetchall())
+    padded = Counter((r[0], r[1]) for r in con.execute(A.AUDIT_PADDING_SQL).fetchall())
+    for (check, table, column), violations in report.items():
+        if check in ("primary_key", "padding"):
+            assert violations == (keys[table] if check == "primary_key" else padded[table, column])
     orphans = dict(con.execute(A.AUDIT_ORPHAN_INTERACTIONS_SQL).fetchall())
     assert report[("orphan", "interaction_info", "session_id")] == orphans["session_info"]
