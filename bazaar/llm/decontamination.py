@@ -1,6 +1,6 @@
 """Find training documents that hold test items, also if edited.
 
-Rare word n-grams of the test items are the seeds: documents that hold one are aligned
+The word trigrams of the test items are the seeds: documents that hold one are aligned
 with its item by the Smith-Waterman algorithm, word by word, and score the share of the
 item that the best local alignment recovers."""
 
@@ -13,11 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import broadcast_small, read_documents, stored
+from bazaar.llm.common import read_documents
 from bazaar.llm.hashing import SEPARATED, word_hashes, word_ngrams
 
 
-
 def align(text: np.ndarray, item: np.ndarray, match: int = 2, miss: int = -1, gap: int = -1) -> tuple[int, int]:
     """Best local alignment score of two sequences and where it ends in ``text``.
 
@@ -34,32 +33,37 @@ def align(text: np.ndarray, item: np.ndarray, match: int = 2, miss: int = -1, ga
     return best, end
 
 
-def seed_hits(docs: DataFrame, seeds: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``seed`` for every n-gram of a document that is among the sorted ``seeds``."""
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gate = np.zeros(1 << 20, bool)
-        gate[seeds & np.uint64((1 << 20) - 1)] = True
-        for batch in batches:
-            ids, found = [], []
-            for row, text in zip(batch["doc_id"], batch["text"]):
-                grams = word_ngrams(word_hashes(text, SEPARATED)[0], 3)
-                grams = np.unique(grams[gate[grams & np.uint64((1 << 20) - 1)]])
-                grams = grams[seeds[np.minimum(np.searchsorted(seeds, grams), len(seeds) - 1)] == grams]
-                ids += [row] * len(grams)
-                found.append(grams)
-            yield pd.DataFrame({"doc_id": ids, "seed": np.concatenate(found).view(np.int64) if found else []})
+class ItemIndex:
+    """The items that hold a word trigram, looked up for all trigrams of a text at once."""
+
+    def __init__(self, texts: list[str]) -> None:
+        self.words = [word_hashes(text, SEPARATED)[0] for text in texts]
+        grams = [np.unique(word_ngrams(words, 3)) for words in self.words]
+        owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        grams = np.concatenate([np.zeros(0, np.uint64), *grams])
+        order = np.argsort(grams, kind="stable")
+        self.owners = owners[order]
+        self.seeds, self.starts = np.unique(grams[order], return_index=True)
+        self.ends = np.append(self.starts[1:], len(grams))
+        self.gate = np.zeros(1 << 20, bool)
+        self.gate[self.seeds & np.uint64((1 << 20) - 1)] = True
 
-    return docs.select("doc_id", "text").mapInPandas(search, f"doc_id {dict(docs.dtypes)['doc_id']}, seed long")
+    def sharing(self, words: np.ndarray) -> np.ndarray:
+        """Numbers of the items that share a trigram with a text."""
+        grams = word_ngrams(words, 3)
+        grams = np.unique(grams[self.gate[grams & np.uint64((1 << 20) - 1)]])
+        at = np.minimum(np.searchsorted(self.seeds, grams), len(self.seeds) - 1)
+        at = at[self.seeds[at] == grams]
+        return np.unique(np.concatenate([self.owners[:0], *[self.owners[self.starts[i]:self.ends[i]] for i in at]]))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, least_score: float = 0.5, items_per_block: int = 50_000) -> DataFrame:
     """``doc_id``, ``item_id``, ``score``, ``start`` and ``end`` (in words) of every document
     that holds ``least_score`` or more of an item of ``items`` (``item_id``, ``text``).
 
-    A score of 1 is a verbatim copy; each changed word costs about 1.5 words. Seeds are
-    rare relative to their item: a seed counts if it occurs in at most ten documents, or
-    four times as many as the item's rarest one. So an item stays findable however often it
-    leaked. Items go out to the tasks in blocks of ``items_per_block``. Items with fewer
+    A score of 1 is a verbatim copy; each changed word costs about 1.5 words. Every document
+    that shares three words in a row with an item is judged by itself, so an item stays
+    findable however often it leaked, verbatim or edited. Items go out to the tasks in blocks of ``items_per_block``. Items with fewer
     than three words, and rows with a null id or text, match nothing; repeated rows give
     one result."""
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -77,32 +81,28 @@ def _contaminated_by(docs: DataFrame, items: DataFrame, least_score: float) -> D
     doc_type, item_type = dict(docs.dtypes)["doc_id"], dict(items.dtypes)["item_id"]
     result = f"doc_id {doc_type}, item_id {item_type}, score double, start int, end int"
     rows = items.toPandas()
-    known = {item: word_hashes(text, SEPARATED)[0] for item, text in zip(rows["item_id"], rows["text"])}
-    grams = [(item, g) for item, words in known.items() for g in np.unique(word_ngrams(words, 3)).view(np.int64).tolist()]
-    spark = docs.sparkSession
-    if not grams:
-        return spark.createDataFrame([], result)
-    seeds = spark.createDataFrame(pd.DataFrame(grams, columns=["item_id", "seed"]), f"item_id {item_type}, seed long")
-    hits = stored(seed_hits(docs, np.unique(np.array([g for _, g in grams], np.int64).view(np.uint64))))
-    counts = seeds.join(hits.groupBy("seed").agg(F.countDistinct("doc_id").alias("docs")), "seed")
-    least = counts.groupBy("item_id").agg(F.min("docs").alias("least"))
-    rare = counts.join(least, "item_id").filter(F.col("docs") <= F.greatest(F.lit(10), 4 * F.col("least"))).select("item_id", "seed")
-    pairs = broadcast_small(stored(hits.join(rare, "seed").groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))))
+    names, index = rows["item_id"].tolist(), ItemIndex(rows["text"].tolist())
+    if not len(index.seeds):
+        return docs.sparkSession.createDataFrame([], result)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc, text, candidates in zip(batch["doc_id"], batch["text"], batch["items"]):
+            for doc, text in zip(batch["doc_id"], batch["text"]):
                 words = word_hashes(text, SEPARATED)[0]
-                for item in candidates:
-                    own = known[item]
+                for i in index.sharing(words):
+                    own = index.words[i]
+                    least = least_score * 2 * len(own)
+                    # No alignment scores more than two for each word of the item that the text has.
+                    if 2 * np.isin(own, words).sum() < least:
+                        continue
                     best, end = align(words, own)
-                    if best >= least_score * 2 * len(own):
+                    if best >= least:
                         back, length = align(words[:end][::-1], own[::-1])
-                        out.append((doc, item, best / (2 * len(own)), end - length, end))
+                        out.append((doc, names[i], best / (2 * len(own)), end - length, end))
             yield pd.DataFrame(out, columns=["doc_id", "item_id", "score", "start", "end"])
 
-    return docs.join(pairs, "doc_id").select("doc_id", "text", "items").mapInPandas(score, result).dropDuplicates(["doc_id", "item_id"])
+    return docs.mapInPandas(score, result).dropDuplicates(["doc_id", "item_id"])
 
 
 def contaminated_job(spark: SparkSession, source_dir: str) -> DataFrame:

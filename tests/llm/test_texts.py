@@ -208,6 +208,16 @@ def test_edited_test_items_are_found(spark, docs):
     assert decontamination.contaminated(more, items.filter("item_id = 2")).count() == 0
 
 
+def test_equally_edited_copies_are_found_beside_a_verbatim_one(spark):
+    # A made-up test item; its copies all lack the same word.
+    item = "the quick vole hides nine purple lamps under a wet stone bridge before dawn breaks again".split()
+    edited = " ".join([*item[:7], "above", *item[8:]])
+    copies = [(i, f"ba{i} ko {edited} lu{i}") for i in range(100)] + [(100, " ".join(item)), (101, "lamps under a tree")]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = decontamination.contaminated(spark.createDataFrame(copies, "doc_id long, text string"), items).collect()
+    assert sorted(r.doc_id for r in got) == list(range(101))
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
     assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in docs.collect())
