@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import read_documents, stored, words
+from bazaar.llm.common import read_documents, words
 
 WINDOW = 8
 SYMBOLS = "[#*$%&|<>]+"
@@ -71,21 +71,21 @@ def text_counts(docs: DataFrame) -> DataFrame:
                          F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def language_references(docs: DataFrame, common_words: int = 24, sample_rows: int = 10_000) -> DataFrame:
+def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     """One row per language, and one with null for all together: its most common words,
     their shares of all words, and the shares of the character classes.
 
-    The references are fitted on about ``sample_rows`` texts, drawn by a hash of the id.
-    Common words come from a frequent-items sketch of fixed size per language, so no
-    table of words is shuffled. Without any text there is no reference."""
-    rows = docs.count()
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * (sample_rows / max(rows, 1))
-    sample = stored(_spelled(docs.filter(drawn)))
+    All texts count, so a small language has a reference of its own however large the
+    others are. Common words come from a frequent-items sketch of fixed size per language,
+    so no table of words is shuffled. Without any text there is no reference."""
+    spelled = _spelled(docs)
     both = F.explode(F.array_distinct(F.array(F.col("lang"), F.lit(None).cast("string"))))
-    classes = (sample.select(both.alias("lang"), F.size("words").alias("n"), *class_counts())
-               .groupBy("lang").agg(*[F.sum(c).alias(c) for c in ("n", *CLASSES)]).select("lang", "n", class_shares().alias("class_shares")))
-    top = (sample.select(both.alias("lang"), F.col("words")).select(F.col("lang").alias("of"), F.explode("words").alias("word"))
-           .groupBy("of").agg(F.expr("approx_top_k_accumulate(word, 10000)").alias("sketch"))
+    sums = [F.sum(c).alias(c) for c in ("n", *CLASSES)]
+    classes = (spelled.select("lang", F.size("words").cast("long").alias("n"), *class_counts()).groupBy("lang").agg(*sums)
+               .select(both.alias("lang"), "n", *CLASSES).groupBy("lang").agg(*sums).select("lang", "n", class_shares().alias("class_shares")))
+    top = (spelled.select("lang", F.explode("words").alias("word"))
+           .groupBy("lang").agg(F.expr("approx_top_k_accumulate(word, 10000)").alias("sketch"))
+           .select(both.alias("of"), "sketch").groupBy("of").agg(F.expr("approx_top_k_combine(sketch, 10000)").alias("sketch"))
            .select("of", F.expr(f"approx_top_k_estimate(sketch, {int(common_words)})").alias("top")))
     return (classes.join(top, F.col("lang").eqNullSafe(F.col("of")))
             .select("lang", "class_shares", F.col("top.item").alias("common"),

@@ -108,6 +108,17 @@ def test_quality_counts_match_brute_force(spark, docs):
         assert r.base_failed == (len(words) < 20 or 100 * repeated > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_references_count_every_text_of_a_small_language(spark):
+    # Made-up words; the small language has five texts among 40,000.
+    small = [(-i, "aa", f"rare{i} " * i) for i in range(1, 6)] + [(-9, "cc", "")]
+    docs = stored(spark.range(40_000).selectExpr("id AS doc_id", "'bb' AS lang", "'ba KO' AS text")
+                  .unionByName(spark.createDataFrame(small, "doc_id long, lang string, text string")))
+    got = {r.lang: r for r in quality.language_references(docs).collect()}
+    assert dict(zip(got["aa"].common, got["aa"].word_shares)) == pytest.approx({f"rare{i}": i / 15 for i in range(1, 6)})
+    assert got["bb"].class_shares == pytest.approx([0.4, 0.4, 0.2, 0])
+    assert set(got) == {None, "aa", "bb"} and got[None].word_shares[:2] == pytest.approx([40_000 / 80_015] * 2)
+
+
 def test_js_distance(spark):
     p, q = [0.5, 0.3], [0.1, 0.6]
     full = lambda x: np.array([*x, 1 - sum(x)])
