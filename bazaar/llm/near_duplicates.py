@@ -3,8 +3,9 @@
 Every shingle is hashed once; its high bits choose a bin of the signature and the bin
 keeps its smallest hash. Empty bins borrow from filled ones by a fixed sequence of
 hashed draws (optimal densification). Documents that agree on a whole band share a
-bucket, and a bucket compares its members with up to three hubs only, so candidates grow
-with the members and not with their pairs. Links are confirmed on full shingle sets."""
+bucket, and a bucket first compares its members with up to three hubs only. Members that
+this leaves in different components are then compared with each other if they have a rare
+shingle in common, as all texts that are alike do: no link within a bucket is lost. Links are confirmed on full shingle sets."""
 
 from __future__ import annotations
 
@@ -20,6 +21,7 @@ from bazaar.llm.hashing import STEP, mixed, word_hashes, word_ngrams
 from bazaar.operators.graph import connected_components
 
 BINS, ROWS_PER_BAND = 128, 4
+CELLS = 1 << 20
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -90,6 +92,69 @@ def star_candidates(signed: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
 
 
+def unsettled(signed: DataFrame, components: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents that share a bucket with one of another component."""
+    rows = signed.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")).join(components, "node")
+    split = rows.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
+    return rows.join(split, "bucket", "left_semi").select(F.col("node").alias("doc_id")).distinct()
+
+
+def rarest_shingles(docs: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
+    """``node``, ``n_shingles`` and so many of the rarest shingles (``rare``) of each row
+    that two texts which are ``least_percent`` % alike have one of them in common.
+
+    This holds for any order of the shingles that all texts share. Theirs is by how often
+    the shingle's cell of a fixed table is hit, so that what a family of texts has in
+    common comes last."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hits = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(hits, shingle_set(text, shingle_words) & np.uint64(CELLS - 1), 1)
+        cells = np.flatnonzero(hits)
+        yield pd.DataFrame({"cell": cells, "hits": hits[cells]})
+
+    # Only cells well above the mean go to the driver; the others count as equally rare.
+    table = stored(docs.select("text").mapInPandas(count, "cell long, hits long").groupBy("cell").agg(F.sum("hits").alias("hits")))
+    mean = table.agg(F.avg("hits")).first()[0] or 0
+    table = table.filter(F.col("hits") > 4 * mean).toPandas()
+    often = np.zeros(CELLS, np.float32)
+    often[table["cell"].to_numpy(np.int64)] = table["hits"]
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes, rare = [], []
+            for text in batch["text"]:
+                own = shingle_set(text, shingle_words)
+                order = np.lexsort((own, often[own & np.uint64(CELLS - 1)]))
+                sizes.append(len(own))
+                rare.append(own[order[:len(own) * (100 - least_percent) // 100 + 1]].view(np.int64))
+            yield pd.DataFrame({"node": batch["doc_id"], "n_shingles": sizes, "rare": rare})
+
+    return docs.select("doc_id", "text").mapInPandas(choose, f"node {dict(docs.dtypes)['doc_id']}, n_shingles long, rare array<long>")
+
+
+def remaining_pairs(docs: DataFrame, compared: DataFrame, components: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``docs`` that can be alike, but neither share a component of
+    ``components`` (``node``, ``component``) nor are a row of ``compared``.
+
+    Of two such texts with a rare shingle in common, one at least lies outside the
+    component that has most texts with it. Only those outsiders meet all others, so a
+    large group of linked texts costs no pairs of its own."""
+    rows = stored(rarest_shingles(docs, shingle_words, least_percent).select("node", "n_shingles", F.explode("rare").alias("shingle"))
+                  .join(components, "node"))
+    main = (rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("texts"))
+            .groupBy("shingle").agg(F.max(F.struct("texts", "component")).alias("most"), F.count(F.lit(1)).alias("parts"))
+            .filter("parts > 1").select("shingle", F.col("most.component").alias("main")))
+    split = stored(rows.join(main, "shingle"))
+    outside = split.filter("component != main").select("shingle", F.col("node").alias("other"), F.col("component").alias("part"),
+                                                       F.col("n_shingles").alias("n_other"))
+    fits = least_percent * F.greatest("n_shingles", "n_other") <= 100 * F.least("n_shingles", "n_other")
+    return (split.join(outside, "shingle").filter((F.col("component") != F.col("part")) & fits)
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+            .join(compared, ["a", "b"], "left_anti"))
+
+
 def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets are at least ``least_percent`` % alike."""
     ids = broadcast_small(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
@@ -128,10 +193,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, least_percent: int
     signed = stored(document_signatures(docs, shingle_words))
     worded = signed.filter("n_shingles > 0")
     firsts = stored(worded.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first")))
-    pairs = stored(star_candidates(worded.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                                   .dropDuplicates(["doc_id"])))
+    unique = stored(worded.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                    .dropDuplicates(["doc_id"]))
+    nodes = firsts.select(F.col("first").alias("node"))
+    pairs = stored(star_candidates(unique))
     links = stored(confirmed_links(docs, pairs, shingle_words, least_percent))
-    labels = connected_components(firsts.select(F.col("first").alias("node")), links)
+    labels = stored(connected_components(nodes, links))
+    open_ids = broadcast_small(stored(unsettled(unique, labels)))
+    rest = stored(remaining_pairs(docs.join(open_ids, "doc_id", "left_semi"), pairs, labels, shingle_words, least_percent))
+    if not rest.isEmpty():
+        more = confirmed_links(docs, rest, shingle_words, least_percent)
+        labels = connected_components(nodes, stored(links.unionByName(more)))
     # Sets get their component first: documents then meet a hot group of copies in one join only.
     components = firsts.join(labels.withColumnRenamed("node", "first"), "first").drop("first")
     return (signed.join(components, ["n_shingles", "set_key"], "left")

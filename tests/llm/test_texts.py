@@ -77,7 +77,11 @@ def test_repeated_strings_match_brute_force(spark, docs, monkeypatch, most_per_c
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want and len(got) == len(want)
 
 
-def test_near_duplicates_match_brute_force(spark, docs):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, crowded):
+    if crowded:  # All documents share one bucket, so most pairs meet no hub.
+        plain, one = near_duplicates.document_signatures, F.array(F.lit(1).cast("long"))
+        monkeypatch.setattr(near_duplicates, "document_signatures", lambda d, n: plain(d, n).withColumn("bands", one))
     sets, parent = {}, {}
     for row in docs.orderBy("doc_id").collect():
         words = (row.text or "").encode().lower().split()
