@@ -43,6 +43,18 @@ def broadcast_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``rows`` with ``groups``, a stored table of one row for each of their ``keys``
+    with its number of ``members``.
+
+    Rows of a group that holds over a thousandth of them stay where they are: there can be
+    at most a thousand such groups, which are broadcast. So no task gets a hot group."""
+    hot = F.col("members") * 1000 > rows.count()
+    large = F.broadcast(groups.filter(hot))
+    return (rows.join(large, keys)
+            .unionByName(rows.join(large.select(*keys), keys, "left_anti").join(groups.filter(~hot), keys)).drop("members"))
+
+
 def numbered(df: DataFrame, group: str, order: str, output: str, rows_per_block: int = 100_000) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps.
 
