@@ -3,9 +3,14 @@
 Every shingle is hashed once; its high bits choose a bin of the signature and the bin
 keeps its smallest hash. Empty bins borrow from filled ones by a fixed sequence of
 hashed draws (optimal densification). Documents that agree on a whole band share a
-bucket, and a bucket first compares its members with up to three hubs only. Members that
-this leaves in different components are then compared with each other if they have a rare
-shingle in common, as all texts that are alike do: no link within a bucket is lost. Links are confirmed on full shingle sets."""
+bucket, and a bucket first compares its members with up to three hubs only.
+
+This links most groups whole. Where a bucket still holds several components, its members
+are dealt into smaller buckets by more and more of the signature: small ones compare their
+members across components, and full ones compare them with a hub of their own. A document
+is in a fixed number of buckets, so pairs grow with the documents and not with the square
+of a group, also if thousands of texts share a template but aren't alike enough. Links are
+confirmed on full shingle sets."""
 
 from __future__ import annotations
 
@@ -21,7 +26,8 @@ from bazaar.llm.hashing import STEP, mixed, word_hashes, word_ngrams
 from bazaar.operators.graph import connected_components
 
 BINS, ROWS_PER_BAND = 128, 4
-CELLS = 1 << 20
+#: Rows of the signature that a smaller bucket's members agree on, and how many members may compare all their pairs.
+DEPTHS, FEW = (4, 6, 8, 12, 16, 24, 32), 32
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -47,14 +53,26 @@ def signature(hashes: np.ndarray, draws: np.ndarray) -> np.ndarray:
     return hashes[first[source]]
 
 
-def document_signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit ``set_key`` and the ``bands`` of each row."""
+def band_keys(rows: np.ndarray, depths: tuple[int, ...]) -> np.ndarray:
+    """Hashes of the first rows of each band, one line per depth. A band that is deeper
+    than its own rows goes on with those of the next bands."""
+    bands = np.arange(0, BINS, ROWS_PER_BAND)
+    keys, found = mixed(np.arange(1, len(bands) + 1, dtype=np.uint64)), []
+    for i in range(max(depths)):
+        keys = mixed(keys * np.uint64(STEP) + rows[(bands + i) % BINS])
+        if i + 1 in depths:
+            found.append(keys)
+    return np.array(found)
+
+
+def document_signatures(docs: DataFrame, shingle_words: int, depths: tuple[int, ...] = (ROWS_PER_BAND,)) -> DataFrame:
+    """``doc_id``, ``n_shingles``, a 128-bit ``set_key`` and the ``bands`` of each row, for
+    all ``depths`` in turn."""
     schema = (f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, "
               "set_key struct<a: long, b: long>, bands array<long>")
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         draws = np.random.default_rng(5).integers(0, BINS, (BINS, 512))
-        band_salt = mixed(np.arange(1, BINS // ROWS_PER_BAND + 1, dtype=np.uint64))
         for batch in batches:
             found = []
             for text in batch["text"]:
@@ -62,10 +80,7 @@ def document_signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 if not len(own):
                     found.append((0, None, []))
                     continue
-                rows = signature(own, draws).reshape(-1, ROWS_PER_BAND)
-                keys = band_salt
-                for i in range(ROWS_PER_BAND):
-                    keys = mixed(keys * np.uint64(STEP) + rows[:, i])
+                keys = band_keys(signature(own, draws), depths).ravel()
                 key = np.array([own.sum(), mixed(own).sum()]).view(np.int64).tolist()
                 found.append((len(own), {"a": key[0], "b": key[1]}, keys.view(np.int64)))
             result = pd.DataFrame(found, columns=["n_shingles", "set_key", "bands"])
@@ -99,58 +114,23 @@ def unsettled(signed: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(split, "bucket", "left_semi").select(F.col("node").alias("doc_id")).distinct()
 
 
-def rarest_shingles(docs: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """``node``, ``n_shingles`` and so many of the rarest shingles (``rare``) of each row
-    that two texts which are ``least_percent`` % alike have one of them in common.
-
-    This holds for any order of the shingles that all texts share. Theirs is by how often
-    the shingle's cell of a fixed table is hit, so that what a family of texts has in
-    common comes last."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hits = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(hits, shingle_set(text, shingle_words) & np.uint64(CELLS - 1), 1)
-        cells = np.flatnonzero(hits)
-        yield pd.DataFrame({"cell": cells, "hits": hits[cells]})
-
-    # Only cells well above the mean go to the driver; the others count as equally rare.
-    table = stored(docs.select("text").mapInPandas(count, "cell long, hits long").groupBy("cell").agg(F.sum("hits").alias("hits")))
-    mean = table.agg(F.avg("hits")).first()[0] or 0
-    table = table.filter(F.col("hits") > 4 * mean).toPandas()
-    often = np.zeros(CELLS, np.float32)
-    often[table["cell"].to_numpy(np.int64)] = table["hits"]
-
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sizes, rare = [], []
-            for text in batch["text"]:
-                own = shingle_set(text, shingle_words)
-                order = np.lexsort((own, often[own & np.uint64(CELLS - 1)]))
-                sizes.append(len(own))
-                rare.append(own[order[:len(own) * (100 - least_percent) // 100 + 1]].view(np.int64))
-            yield pd.DataFrame({"node": batch["doc_id"], "n_shingles": sizes, "rare": rare})
-
-    return docs.select("doc_id", "text").mapInPandas(choose, f"node {dict(docs.dtypes)['doc_id']}, n_shingles long, rare array<long>")
-
-
 def remaining_pairs(docs: DataFrame, compared: DataFrame, components: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of ``docs`` that can be alike, but neither share a component of
-    ``components`` (``node``, ``component``) nor are a row of ``compared``.
-
-    Of two such texts with a rare shingle in common, one at least lies outside the
-    component that has most texts with it. Only those outsiders meet all others, so a
-    large group of linked texts costs no pairs of its own."""
-    rows = stored(rarest_shingles(docs, shingle_words, least_percent).select("node", "n_shingles", F.explode("rare").alias("shingle"))
-                  .join(components, "node"))
-    main = (rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("texts"))
-            .groupBy("shingle").agg(F.max(F.struct("texts", "component")).alias("most"), F.count(F.lit(1)).alias("parts"))
-            .filter("parts > 1").select("shingle", F.col("most.component").alias("main")))
-    split = stored(rows.join(main, "shingle"))
-    outside = split.filter("component != main").select("shingle", F.col("node").alias("other"), F.col("component").alias("part"),
-                                                       F.col("n_shingles").alias("n_other"))
+    """Pairs (``a``, ``b``) of ``docs`` that share a bucket, but neither a component of
+    ``components`` (``node``, ``component``) nor a row of ``compared``.
+
+    Buckets of up to ``FEW`` members give all such pairs, fuller ones those with the member
+    of smallest id; deeper buckets then part their members further. Sets whose sizes rule
+    out that they are alike are skipped."""
+    rows = stored(document_signatures(docs, shingle_words, DEPTHS).select(F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("bucket"))
+                  .join(broadcast_small(components), "node"))
+    mixed_buckets = (rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("hub"),
+                                                F.min("component").alias("low"), F.max("component").alias("high"))
+                     .filter("low != high").select("bucket", "members", "hub"))
+    split = stored(rows.join(mixed_buckets, "bucket"))
+    other = split.filter((F.col("members") <= FEW) | (F.col("node") == F.col("hub"))).select(
+        "bucket", F.col("node").alias("other"), F.col("component").alias("part"), F.col("n_shingles").alias("n_other"))
     fits = least_percent * F.greatest("n_shingles", "n_other") <= 100 * F.least("n_shingles", "n_other")
-    return (split.join(outside, "shingle").filter((F.col("component") != F.col("part")) & fits)
+    return (split.join(other, "bucket").filter((F.col("component") != F.col("part")) & fits)
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
             .join(compared, ["a", "b"], "left_anti"))
 

@@ -1,79 +1,73 @@
 """Cut a corpus into shards of near equal bytes with a k-d tree over its metadata.
 
-Equal texts form one unit and stay in one shard. The tree splits every leaf at a weighted
-median along the metadata dimension in which the leaf is widest, until the leaves reach
-the target size. Medians come from distributed histograms: no task sorts a leaf."""
+Equal texts form one unit and stay in one shard. Units are first summed in the cells of a
+grid over the metadata, finer where much text lies; the number of cells depends on the
+number of shards, not of documents. The tree then splits every leaf of cells at its
+weighted median along the dimension in which the leaf is widest."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import numbered, read_documents, stored
-
-BINS = 4096
-
-
-def _crossing(sums: DataFrame, key: str) -> DataFrame:
-    """Running weight before and after each bin ``key`` of each leaf."""
-    upto = Window.partitionBy("leaf").orderBy(key)
-    return sums.withColumn("after", F.sum("weight").over(upto)).withColumn("before", F.col("after") - F.col("weight"))
-
-
-def _split(units: DataFrame, dims: list[str]) -> DataFrame:
-    """Split every leaf that still holds two shards or more.
-
-    The goal for the left part is its number of shards' share of the leaf's weight. One
-    histogram finds the bin of the widest dimension that holds the weighted median; a
-    second one orders the units of that bin by their hash and cuts it nearest to the
-    goal, which also cuts long ties."""
-    ranges = units.filter("shards > 1").groupBy("leaf").agg(
-        F.max("shards").alias("all"), F.sum("weight").alias("leaf_weight"),
-        *[F.min(d).alias(f"{d}_min") for d in dims], *[(F.max(d) - F.min(d)).alias(f"{d}_span") for d in dims])
-    widest = F.greatest(*[f"{d}_span" for d in dims], F.lit(0.0))
-
-    def pick(value) -> Column:
-        chosen = value(dims[-1])
-        for d in reversed(dims[:-1]):
-            chosen = F.when(F.col(f"{d}_span") == widest, value(d)).otherwise(chosen)
-        return chosen
-
-    share = F.when(widest > 0, (pick(F.col) - pick(lambda d: F.col(f"{d}_min"))) / widest).otherwise(0.0)
-    placed = (units.join(ranges, "leaf", "left")
-              .withColumn("bin", F.least(F.floor(share * BINS), F.lit(BINS - 1)))
-              .withColumn("fine", F.pmod(F.shiftright("unit", 7), F.lit(BINS))))
-    goal = F.col("leaf_weight") * F.floor(F.col("all") / 2) / F.col("all")
-    open_leaves = placed.filter("shards > 1")
-    medians = (_crossing(open_leaves.groupBy("leaf", "bin").agg(F.sum("weight").alias("weight"),
-                                                               F.max(goal).alias("goal")), "bin")
-               .filter((F.col("before") < F.col("goal")) & (F.col("goal") <= F.col("after")))
-               .select("leaf", F.col("bin").alias("median_bin"), (F.col("goal") - F.col("before")).alias("need")))
-    cuts = (_crossing(open_leaves.join(medians, "leaf").filter("bin = median_bin").groupBy("leaf", "fine")
-                      .agg(F.sum("weight").alias("weight"), F.max("need").alias("need")), "fine")
-            .groupBy("leaf").agg(F.max(F.when((F.col("before") + F.col("after")) / 2 <= F.col("need"), F.col("fine"))
-                                       .otherwise(-1)).alias("cut")))
-    left = (F.col("bin") < F.col("median_bin")) | (F.col("bin") == F.col("median_bin")) & (F.col("fine") <= F.col("cut"))
+from bazaar.llm.common import broadcast_small, join_groups, numbered, read_documents, stored
+
+#: Steps of each dimension, and how many cells of even weight a shard is made of at least.
+STEPS, CELLS_PER_SHARD, LEVELS_PER_PLAN = 256, 64, 4
+
+
+def weighted_cells(units: DataFrame, dims: list[str], shards: int) -> DataFrame:
+    """``units`` with their ``cell``: the steps in all ``dims`` and a part of that place.
+
+    A place that holds more than its share is dealt into parts by the units' hash, so no
+    cell outweighs the others unless a single unit does."""
+    steps = units.withColumns({d: F.least(F.floor(F.col(d) * STEPS), F.lit(STEPS - 1)).cast("int") for d in dims})
+    total = F.sum("place_weight").over(Window.partitionBy(F.lit(0)))
+    places = (steps.groupBy(*dims).agg(F.sum("weight").alias("place_weight"))
+              .select(*dims, F.ceil(F.col("place_weight") * CELLS_PER_SHARD * shards / total).alias("parts")))
+    # There are at most STEPS^2 places.
+    return steps.join(F.broadcast(places), dims).withColumn(
+        "cell", F.struct(*dims, F.pmod(F.col("unit"), F.col("parts")).alias("part"))).drop(*dims, "parts")
+
+
+def split_leaves(cells: DataFrame, dims: list[str]) -> DataFrame:
+    """Split every leaf of ``cells`` that still holds two shards or more. The goal for the
+    left part is its number of shards' share of the leaf's weight.
+
+    Cells that fill much of a shard, such as one text with very many copies, go left first,
+    so that light ones are left to meet the goal."""
+    leaf = Window.partitionBy("leaf")
+    spans = [(F.max(f"cell.{d}").over(leaf) - F.min(f"cell.{d}").over(leaf)).alias(f"{d}_span") for d in dims]
+    widest = F.greatest(*[f"{d}_span" for d in dims], F.lit(0))
+    along = F.coalesce(*[F.when(F.col(f"{d}_span") == widest, F.col(f"cell.{d}")) for d in dims])
+    before = F.sum("weight").over(leaf.orderBy(F.col("weight") * 8 * F.col("shards") <= F.col("leaf_weight"), "along", "cell")) - F.col("weight")
     half = F.floor(F.col("shards") / 2)
-    return (placed.join(medians, "leaf", "left").join(cuts, "leaf", "left")
-            .select("unit", *dims, "weight",
-                    F.when((F.col("shards") > 1) & ~left, F.col("leaf") + half).otherwise(F.col("leaf")).alias("leaf"),
-                    F.when(F.col("shards") == 1, F.lit(1)).when(left, half).otherwise(F.col("shards") - half)
+    left = F.col("before") + F.col("weight") / 2 <= F.col("leaf_weight") * half / F.col("shards")
+    return (cells.select("*", *spans, F.sum("weight").over(leaf).alias("leaf_weight")).withColumn("along", along)
+            .withColumn("before", before).withColumn("left", left)
+            .select("cell", "weight",
+                    F.when((F.col("shards") > 1) & ~F.col("left"), F.col("leaf") + half).otherwise(F.col("leaf")).alias("leaf"),
+                    F.when(F.col("shards") == 1, F.lit(1)).when(F.col("left"), half).otherwise(F.col("shards") - half)
                     .cast("long").alias("shards")))
 
 
 def kd_tree_leaves(units: DataFrame, dims: list[str], shards: int) -> DataFrame:
-    """Assign every row of ``units`` (``unit`` hash, ``weight``, numeric ``dims`` of
-    comparable scale without nulls) to a leaf from 0 to ``shards`` - 1.
-
-    Leaf weights are near equal up to one unit per level. Each level is stored, so the
-    plan stays small. An empty table gives an empty result."""
-    tree = units.select("unit", *[F.col(d).cast("double").alias(d) for d in dims], "weight",
-                        F.lit(0).cast("long").alias("leaf"), F.lit(shards).cast("long").alias("shards"))
-    for _ in range(math.ceil(math.log2(shards)) if shards > 1 else 0):
-        tree = stored(_split(tree, dims))
-    return tree.select("unit", F.col("leaf").cast("int").alias("shard"))
+    """Assign every row of ``units`` (``unit`` hash, ``weight``, two numeric ``dims`` from 0
+    to 1 without nulls) to a ``shard`` from 0 to ``shards`` - 1, and keep other columns.
+
+    Leaf weights are near equal up to one cell or unit per level. An empty table gives an
+    empty result."""
+    placed = stored(weighted_cells(units, dims, shards))
+    tree = placed.groupBy("cell").agg(F.sum("weight").alias("weight")).select(
+        "cell", "weight", F.lit(0).cast("long").alias("leaf"), F.lit(shards).cast("long").alias("shards"))
+    for level in range(math.ceil(math.log2(shards)) if shards > 1 else 0):
+        tree = split_leaves(tree, dims)
+        if (level + 1) % LEVELS_PER_PLAN == 0:
+            tree = stored(tree)
+    leaves = tree.select("cell", F.col("leaf").cast("int").alias("shard"))
+    return placed.join(broadcast_small(stored(leaves)), "cell").drop("cell")
 
 
 def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: int = 1 << 30) -> DataFrame:
@@ -94,9 +88,10 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     shards = shards or max(1, math.ceil((span["bytes"] or 0) / target_bytes))
     low, width = span["low"] or 0, max(1, (span["high"] or 0) - (span["low"] or 0))
     units = rows.groupBy("unit").agg(
-        F.sum("size").alias("weight"), (F.log2(F.max("size")) / 40).alias("length"),
+        F.count(F.lit(1)).alias("members"), F.sum("size").alias("weight"), (F.log2(F.max("size")) / 32).alias("length"),
         ((F.coalesce(F.min("doc_id"), F.lit(low)) - low) / width).alias("place"))
-    placed = stored(rows.join(kd_tree_leaves(stored(units), ["length", "place"], shards), "unit").drop("unit"))
+    leaves = stored(kd_tree_leaves(units, ["length", "place"], shards).select("unit", "members", "shard"))
+    placed = stored(join_groups(rows, leaves, ["unit"]).drop("unit"))
     return numbered(placed, "shard", "doc_id", "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))

@@ -81,7 +81,8 @@ def test_repeated_strings_match_brute_force(spark, docs, monkeypatch, most_per_c
 def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, crowded):
     if crowded:  # All documents share one bucket, so most pairs meet no hub.
         plain, one = near_duplicates.document_signatures, F.array(F.lit(1).cast("long"))
-        monkeypatch.setattr(near_duplicates, "document_signatures", lambda d, n: plain(d, n).withColumn("bands", one))
+        monkeypatch.setattr(near_duplicates, "document_signatures",
+                            lambda d, n, *depths: plain(d, n, *depths) if depths else plain(d, n).withColumn("bands", one))
     sets, parent = {}, {}
     for row in docs.orderBy("doc_id").collect():
         words = (row.text or "").encode().lower().split()
@@ -98,6 +99,29 @@ def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, crowded):
         k: (len(v), parent[k], parent[k] == k) for k, v in sets.items()} and len(got) == len(sets)
 
 
+def test_unlike_texts_of_one_template_make_few_pairs(spark, monkeypatch):
+    # Made-up texts that differ from a template in five words each: about 75 % alike, so none is linked.
+    pick, pairs, plain = random.Random(6), [], near_duplicates.remaining_pairs
+    template = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(480):
+        own = list(template)
+        for k, at in enumerate(pick.sample(range(3, 197, 4), 5)):
+            own[at] = f"x{i}-{k}"
+        texts.append((i, " ".join(own)))
+
+    def counted(*args):
+        pairs.append(stored(plain(*args)))
+        return pairs[-1]
+
+    monkeypatch.setattr(near_duplicates, "remaining_pairs", counted)
+    for n in (120, 480):
+        got = near_duplicates.near_duplicates(stored(spark.createDataFrame(texts[:n], "doc_id long, text string")), 3, 85)
+        assert got.filter("kept").count() == n
+    few, many = (p.count() for p in pairs)
+    assert many <= 5 * few  # Four times the texts; all pairs would be sixteen times as many.
+
+
 def test_quality_counts_match_brute_force(spark, docs):
     got = {r.doc_id: r for r in quality.quality_rules(docs, quality.language_references(docs)).collect()}
     for row in docs.collect():
@@ -266,6 +290,9 @@ def test_shards_hold_equal_texts_together(spark, docs):
         of_text[text[r.doc_id]].add(r.shard)
         slots[r.shard].append(r.slot)
     assert all(len(s) == 1 for s in of_text.values())
+    heaviest = max(sum(r["size"] for r in got if text[r.doc_id] == t) for t in of_text)
+    weights = [sum(r["size"] for r in got if r.shard == k) for k in range(5)]
+    assert max(weights) - min(weights) <= 2 * heaviest
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
