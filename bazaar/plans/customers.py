@@ -327,3 +327,53 @@ FROM r GROUP BY CUBE (country, loyalty_tier, age_band)
 def segment_revenue_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return segment_revenue_cube(raw.users, raw("purchase_info", "user_id", "order_id", "total_amount"))
+
+
+# ---------------------------------------------------------------- time to next purchase
+
+def time_to_next_purchase(users: DataFrame, purchases: DataFrame) -> DataFrame:
+    """How long customers of each signup month take to buy again, by the Kaplan-Meier
+    estimate, so that those who haven't bought again yet count too.
+
+    Each day with a purchase starts a wait until the account's next one; the last wait
+    stays open until the latest order date of all. Waits are counted per cohort and length
+    before the estimate runs over them, so its windows hold one row per length in days."""
+    cohorts = (consistent_accounts(users, ("signup_date",)).filter("signup_date IS NOT NULL")
+               .select("user_id", F.trunc("signup_date", "month").alias("cohort_month")))
+    days = purchases.filter("user_id IS NOT NULL AND order_date IS NOT NULL").select(norm_id("user_id").alias("user_id"), "order_date").distinct()
+    latest = purchases.agg(F.max("order_date").alias("latest"))
+    following = F.lead("order_date").over(Window.partitionBy("user_id").orderBy("order_date"))
+    waits = (days.withColumn("next", following).join(F.broadcast(latest)).join(cohorts, "user_id")
+             .groupBy("cohort_month", F.date_diff(F.coalesce("next", "latest"), "order_date").alias("days"))
+             .agg(F.count(F.lit(1)).alias("waits"), F.count("next").alias("repurchased")))
+    lasting = Window.partitionBy("cohort_month").orderBy(F.col("days").desc())
+    shorter = Window.partitionBy("cohort_month").orderBy("days")
+    ended = waits.withColumn("at_risk", F.sum("waits").over(lasting)).filter("repurchased > 0")
+    # A sum of logarithms is the product; once nobody waits any more, the share stays 0.
+    share = F.when(F.max(F.col("repurchased") == F.col("at_risk")).over(shorter), 0.0).otherwise(
+        F.exp(F.sum(F.log(1 - F.col("repurchased") / F.col("at_risk"))).over(shorter)))
+    return ended.select("cohort_month", "days", "at_risk", "repurchased", share.alias("waiting_share"))
+
+
+TIME_TO_NEXT_PURCHASE_SQL = "WITH " + ACCOUNTS_SQL + """,
+d AS (SELECT DISTINCT upper(user_id) AS user_id, order_date FROM purchase_info WHERE user_id IS NOT NULL AND order_date IS NOT NULL),
+w AS (
+  SELECT date_trunc('month', signup_date)::DATE AS cohort_month,
+         coalesce(lead(order_date) OVER (PARTITION BY user_id ORDER BY order_date), (SELECT max(order_date) FROM purchase_info)) - order_date AS days,
+         lead(order_date) OVER (PARTITION BY user_id ORDER BY order_date) IS NOT NULL AS ended
+  FROM d JOIN acc USING (user_id) WHERE consistent AND signup_date IS NOT NULL
+),
+e AS (
+  SELECT cohort_month, days, count(*) FILTER (WHERE ended) AS repurchased,
+         (SELECT count(*) FROM w x WHERE x.cohort_month = w.cohort_month AND x.days >= w.days) AS at_risk
+  FROM w GROUP BY cohort_month, days HAVING count(*) FILTER (WHERE ended) > 0
+)
+SELECT cohort_month, days::INTEGER AS days, at_risk, repurchased,
+       (SELECT product(1 - y.repurchased::DOUBLE / y.at_risk) FROM e y WHERE y.cohort_month = e.cohort_month AND y.days <= e.days) AS waiting_share
+FROM e
+"""
+
+
+def time_to_next_purchase_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return time_to_next_purchase(raw.users, raw("purchase_info", "user_id", "order_date"))

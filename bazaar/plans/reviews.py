@@ -181,3 +181,42 @@ def rating_driver_model(reviews: DataFrame, users: DataFrame) -> DataFrame:
 def rating_driver_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return rating_driver_model(raw("review_info", "user_id", "rating"), raw.users)
+
+
+# ---------------------------------------------------------------- review terms
+
+def review_term_ratings(reviews: DataFrame, min_reviews: int = 30) -> DataFrame:
+    """Mean rating of the reviews with and without each term found in ``min_reviews`` or
+    more rated reviews.
+
+    Terms are the runs of letters of any script in title and text, in lower case. A term
+    counts once per review, so a review sends each of its terms to the aggregation once,
+    and frequent terms are summed before the shuffle."""
+    letters = lambda c: F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"(\p{L}+)"))
+    terms = F.array_distinct(F.transform(F.concat(letters("title"), letters("review_text")), F.lower))
+    rated = reviews.filter("rating IS NOT NULL").withColumn("rating", F.col("rating").cast("bigint"))
+    overall = rated.agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    found = (rated.select(F.explode(terms).alias("term"), "rating").groupBy("term")
+             .agg(F.count(F.lit(1)).alias("reviews"), F.sum("rating").alias("with")).filter(F.col("reviews") >= min_reviews))
+    without = F.try_divide((F.col("total") - F.col("with")).cast("double"), F.nullif(F.col("n") - F.col("reviews"), F.lit(0)).cast("double"))
+    # One row of totals joins all terms.
+    return (found.join(F.broadcast(overall))
+            .select("term", "reviews", (F.col("with") / F.col("reviews")).alias("mean_with"), without.alias("mean_without"))
+            .withColumn("difference", F.col("mean_with") - F.col("mean_without")))
+
+
+REVIEW_TERM_RATINGS_SQL = r"""
+WITH rated AS (SELECT row_number() OVER () AS review, rating::DOUBLE AS rating, title, review_text FROM review_info WHERE rating IS NOT NULL),
+term AS (
+  SELECT DISTINCT review, rating, lower(unnest(list_concat(regexp_extract_all(coalesce(title, ''), '\p{L}+'),
+                                                           regexp_extract_all(coalesce(review_text, ''), '\p{L}+')))) AS term
+  FROM rated
+), total AS (SELECT count(*) AS n, sum(rating) AS s FROM rated)
+SELECT term, count(*) AS reviews, avg(rating) AS mean_with, (any_value(s) - sum(rating)) / nullif(any_value(n) - count(*), 0) AS mean_without,
+       avg(rating) - (any_value(s) - sum(rating)) / nullif(any_value(n) - count(*), 0) AS difference
+FROM term, total GROUP BY term HAVING count(*) >= 30
+"""
+
+
+def review_term_ratings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review_term_ratings(RawTables(spark, source_dir)("review_info", "rating", "title", "review_text"))
