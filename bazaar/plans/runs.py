@@ -16,25 +16,17 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaar.plans.audits import bronze_quality_report
 from bazaar.plans.gold import gold_behavior, publish_gold
 from bazaar.plans.reconcile import gold_signoff
-from bazaar.plans.silver import load_silver, read_silver
+from bazaar.plans.silver import load_silver, read_silver, silver_schema
 from bazaar.schemas import ALL_TABLES
 from bazaar.sources.bronze import default_load_ts, load_bronze, new_version, read_bronze
 from bazaar.sources.raw import raw_path, raw_table
 from bazaar.sources.storage import Lake, version_for
 
 
-def silver_schema(spec) -> T.StructType:
-    """Silver keeps Bronze's columns; the conversion flag becomes an int and the catalog
-    date a date."""
-    changed = {"is_converted": T.IntegerType(), "date_added": T.DateType()}
-    return T.StructType([T.StructField(c, changed.get(c, t), True) for c, t in spec.columns])
-
-
 def provision_layers(spark: SparkSession, root: str | None = None, reset: bool = False) -> DataFrame:
     """Create the Bronze and Silver namespaces with their twelve empty typed tables and
     the Gold namespace with its empty behaviour table. Existing tables are kept unless ``reset`` is asked for, in which

@@ -117,6 +117,10 @@ class Lake:
     def current_version(self, layer: str, table: str) -> str | None:
         return self._versions().get((layer, table))
 
+    def tables(self, layer: str) -> dict[str, str]:
+        """Current version of every table of ``layer``."""
+        return {table: version for (own, table), version in self._versions().items() if own == layer}
+
     def current_path(self, layer: str, table: str) -> str:
         version = self.current_version(layer, table)
         if version is None:
