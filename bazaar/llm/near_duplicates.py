@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import broadcast_small, read_documents, stored
+from bazaar.llm.common import broadcast_small, in_slices, read_documents, stored
 from bazaar.llm.hashing import STEP, mixed, word_hashes, word_ngrams
 from bazaar.operators.graph import connected_components
 
@@ -73,7 +73,7 @@ def document_signatures(docs: DataFrame, shingle_words: int, depths: tuple[int,
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         draws = np.random.default_rng(5).integers(0, BINS, (BINS, 512))
-        for batch in batches:
+        for batch in in_slices(batches):
             found = []
             for text in batch["text"]:
                 own = shingle_set(text, shingle_words)
@@ -140,11 +140,11 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, least
     ids = broadcast_small(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "own": [shingle_set(t, shingle_words).tobytes() for t in batch["text"]]})
 
     def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             keep = []
             for x, y in zip(batch["x"], batch["y"]):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
