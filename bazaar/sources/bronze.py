@@ -26,7 +26,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,8 @@ REJECTED = "rejected"
 CONFLICT_REASON = "conflicting rows for key"
 # Versions with this prefix are folders that a stream keeps adding batches to.
 STREAMED = "stream-"
+# Layer under which the manifest records the version that a stream adds to.
+STREAM_BASE = "stream_base"
 
 
 class LoadRejected(RuntimeError):
@@ -190,17 +192,36 @@ def _streamed_rows(spark: SparkSession, folder: str, spec: TableSpec) -> DataFra
     conflicts = read_batches(spark, f"{folder}/conflicts", conflict).select(spec.key).distinct().withColumn("_conflict", F.lit(True))
     reason = F.coalesce("_reason", F.when(F.col("_conflict"), F.lit(CONFLICT_REASON)))
     value = {c: F.coalesce(F.col(c), F.when(reason.isNull(), F.col("_loaded_at"))).alias(c) for c in spec.load_time_defaults}
+    defaulted = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.load_time_defaults], F.lit(False))
     return (read_batches(spark, f"{folder}/rows", row).join(conflicts, spec.key, "left")
-            .select(*[value.get(c, F.col(c)) for c in spec.column_names], reason.alias("_reason"), F.lit(1).cast("long").alias("_rows"),
+            .select(defaulted.alias("_defaulted"), *[value.get(c, F.col(c)) for c in spec.column_names], reason.alias("_reason"), F.lit(1).cast("long").alias("_rows"),
                     F.when(reason.isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("_status")))
 
 
+def _appended(base: DataFrame, streamed: DataFrame, spec: TableSpec) -> DataFrame:
+    """``base`` with the rows that a stream added. A row that both hold counts once; a key
+    whose rows differ is rejected in both. A default time counts as equal to any."""
+    same = reduce(lambda a, b: a & b, [F.col(f"_b.{c}").eqNullSafe(F.col(f"_s.{c}")) for c in spec.column_names if c not in spec.load_time_defaults])
+    for c in spec.load_time_defaults:
+        same &= F.col(f"_b.{c}").eqNullSafe(F.col(f"_s.{c}")) | F.col("_s._defaulted")
+    row = lambda df, name: df.select(spec.key, F.struct("*").alias(name))
+    met = (row(streamed, "_s").join(row(base, "_b"), spec.key).groupBy(spec.key).agg(F.min(same).alias("_same")))
+    reason = F.coalesce("_reason", F.when(~F.col("_same"), F.lit(CONFLICT_REASON)))
+    both = (base.join(met, spec.key, "left")
+            .unionByName(streamed.drop("_defaulted").join(met, spec.key, "left").filter("_same IS NULL OR NOT _same")))
+    return both.withColumn("_reason", reason).withColumn("_status", F.when(F.col("_reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))).drop("_same")
+
+
 def _current_rows(lake: Lake, spec: TableSpec) -> DataFrame:
-    """Accepted and rejected rows of the newest committed load."""
-    path = lake.current_path("bronze", spec.name)
-    if lake.current_version("bronze", spec.name).startswith(STREAMED):
-        return _streamed_rows(lake.spark, path, spec)
-    return lake.spark.read.schema(stored_schema(spec)).parquet(path)
+    """Accepted and rejected rows of the newest committed load, and of the stream that has
+    added to it since."""
+    version = lake.current_version("bronze", spec.name)
+    stored = lambda v: lake.spark.read.schema(stored_schema(spec)).parquet(lake.version_path("bronze", spec.name, v))
+    if version is None or not version.startswith(STREAMED):
+        return lake.spark.read.schema(stored_schema(spec)).parquet(lake.current_path("bronze", spec.name))
+    streamed = _streamed_rows(lake.spark, lake.current_path("bronze", spec.name), spec)
+    base = lake.current_version(STREAM_BASE, spec.name)
+    return _appended(stored(base), streamed, spec) if base else streamed.drop("_defaulted")
 
 
 def read_bronze(lake: Lake, table: str) -> DataFrame:
@@ -340,8 +361,11 @@ def load_bronze_csv(spark: SparkSession, folder: str, root: str | None = None, l
                     max_rejects: int | None = None) -> DataFrame:
     """Load a folder of CSV exports (``users.csv``, ``products.csv``, ``sessions.csv``,
     ``interactions.csv``, ``purchases.csv``, ``reviews.csv``; each a file or a folder of
-    part files) into Bronze; store and return the load report with the errors."""
+    part files) into Bronze; store and return the load report with the file names and errors.
+    A file that is missing or unreadable fails alone and keeps its old table."""
     lake = Lake(spark, root)
     load_ts = load_ts or default_load_ts()
     tables = {s.name: partial(ingest_csv, spark, f"{folder.rstrip('/')}/{s.csv_file}", s) for s in ALL_TABLES}
-    return store_load_report(lake, load_bronze(spark, tables, lake, load_ts, max_rejects), load_ts)
+    report = store_load_report(lake, load_bronze(spark, tables, lake, load_ts, max_rejects), load_ts)
+    files = F.create_map(*[F.lit(x) for s in ALL_TABLES for x in (s.name, s.csv_file)])
+    return report.withColumn("file_name", files[F.col("table_name")])

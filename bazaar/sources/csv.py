@@ -43,7 +43,9 @@ def read_csv_text(spark: SparkSession, path: str, spec: TableSpec, quoted: bool
 
 
 def typed(text: DataFrame, spec: TableSpec) -> DataFrame:
-    """Declared types via ``try_cast`` with the names of the failed conversions."""
+    """Declared types via ``try_cast`` with the names of the failed conversions. Empty text
+    is NULL."""
+    text = text.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in spec.column_names})
     failures = [F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(), F.lit(c))
                 for c, t in spec.columns if not isinstance(t, T.StringType)]
     errors = F.nullif(F.concat_ws(",", *failures), F.lit("")) if failures else F.lit(None).cast("string")

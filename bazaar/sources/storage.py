@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,20 +63,23 @@ class Lake:
         self.root = (root or lake_root(spark)).rstrip("/")
         self._snapshot: dict[tuple[str, str], str] | None = None
 
+    def commits(self) -> DataFrame | None:
+        """Every version that was ever made current, with its time; None in a new lake."""
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(self.manifest_path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            return None
+
     def _versions(self) -> dict[tuple[str, str], str]:
         """Current version per (layer, table): the manifest is read once per ``Lake`` and
         then kept up to date with this instance's own commits."""
         if self._snapshot is None:
-            try:
-                manifest = (self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
-                            .parquet(self.manifest_path))
-                latest = (manifest.groupBy("layer", "table_name")
-                          .agg(F.max_by("version", F.struct("committed_at", "version")).alias("version")))
-                self._snapshot = {(r["layer"], r["table_name"]): r["version"] for r in latest.collect()}
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                self._snapshot = {}
+            commits = self.commits()
+            latest = [] if commits is None else (commits.groupBy("layer", "table_name")
+                                                 .agg(F.max_by("version", F.struct("committed_at", "version")).alias("version")).collect())
+            self._snapshot = {(r["layer"], r["table_name"]): r["version"] for r in latest}
         return self._snapshot
 
     @property
@@ -133,6 +137,13 @@ class Lake:
             reader = reader.schema(schema)
         return reader.parquet(self.current_path(layer, table))
 
+    def current_rows_sql(self, layer: str, table: str, columns: Iterable[str]) -> str:
+        """SQL for the rows of a table's current version at the time it runs. A view of it
+        follows later loads: the version folder is looked up in the manifest by each query."""
+        return (f"SELECT {', '.join(columns)} FROM parquet.`{self.root}/{layer}/{table}` WHERE v = "
+                f"(SELECT max_by(version, struct(committed_at, version)) FROM parquet.`{self.manifest_path}` "
+                f"WHERE layer = '{layer}' AND table_name = '{table}')")
+
     def exists(self, layer: str, table: str) -> bool:
         return self.current_version(layer, table) is not None
 

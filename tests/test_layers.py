@@ -9,6 +9,7 @@ from bazaar.plans import silver as S
 from bazaar.schemas import ALL_TABLES, BY_NAME
 from bazaar.sources import bronze as B
 from bazaar.sources.raw import raw_table
+from bazaar.sources.retention import superseded_table_versions
 from bazaar.sources.storage import Lake
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -202,3 +203,36 @@ def test_a_resumed_run_returns_to_its_own_tables(spark, scratch_dir):
     assert refresh("odd", TS + dt.timedelta(hours=1)) != first
     assert refresh("sf0.001", TS) == first
     assert Lake(spark, scratch_dir).current_version("gold", "behavior") == gold
+
+
+def test_superseded_versions_can_be_removed(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    loads = [{r.table_name: r.rows_loaded for r in B.load_bronze_all_job(spark, src, scratch_dir, ts).collect()} for ts in (TS, TS + dt.timedelta(days=1))]
+    B.load_bronze(spark, {"user_info": lambda: raw_table(spark, f"{src}/missing", "user_info")}, Lake(spark, scratch_dir), TS)
+    old = superseded_table_versions(Lake(spark, scratch_dir)).collect()
+    assert {r.table_name: r.rows for r in old} == loads[0] and all(r.load_ts == TS for r in old)
+    lake = Lake(spark, scratch_dir)
+    assert not {r.location for r in old} & {lake.current_path("bronze", s.name) for s in ALL_TABLES}
+    P.medallion_refresh(spark, src, scratch_dir, TS + dt.timedelta(days=2))
+    P.medallion_refresh(spark, src, scratch_dir, TS + dt.timedelta(days=3))
+    assert len(superseded_table_versions(Lake(spark, scratch_dir)).collect()) == 12  # A recent run may resume.
+    assert len(superseded_table_versions(Lake(spark, scratch_dir), resumable_days=0).collect()) == 18
+
+
+def test_published_view_follows_silver(spark, scratch_dir):
+    S.load_silver_all_job(spark, data_dir("sf0.001"), scratch_dir, TS)
+    lake = Lake(spark, scratch_dir)
+    described = G.publish_gold_view(lake, "gold_test").collect()
+    gold = G.gold_behavior({s.name: lake.read("silver", s.name) for s in ALL_TABLES})
+    assert [r.column_name for r in sorted(described)] == list(G.GOLD_COLUMNS)
+    assert [r.data_type for r in sorted(described)] == [f.dataType.simpleString() for f in gold.schema]
+    assert described[0].rows == gold.count()
+    assert sorted(described)[13].null_rows == gold.filter("purchase_id IS NULL").count()
+    S.load_silver_all_job(spark, data_dir("odd"), scratch_dir, TS)
+    other = spark.newSession().table("gold_test.behavior")
+    assert_same_rows(other, G.gold_behavior_sql(TS_SQL), data_dir("odd"))
+
+
+def test_export_of_an_empty_gold_table_is_empty(spark, scratch_dir):
+    empty = G.gold_behavior(G.silver_frames(spark, data_dir("odd"), TS)).limit(0)
+    assert G.gold_monthly_export(Lake(spark, scratch_dir), empty).collect() == []

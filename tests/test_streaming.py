@@ -6,6 +6,7 @@ from bazaar.plans import funnel as FN
 from bazaar.schemas import INTERACTIONS
 from bazaar.sources import bronze as B
 from bazaar.sources.bronze import bronze_accepted, read_bronze, read_quarantine
+from bazaar.sources.raw import raw_table
 from bazaar.sources.storage import Lake, read_batches
 from bazaar.streaming import jobs as S
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -101,3 +102,16 @@ def test_a_replayed_batch_counts_once(spark, scratch_dir):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType()),
                            T.StructField("batch", T.LongType())])
     assert read_batches(spark, folder, schema).count() == 2
+
+
+def test_stream_adds_to_the_loaded_table(spark, scratch_dir):
+    ts = dt.datetime(2026, 1, 2)
+    events = raw_table(spark, data_dir("odd"), "interaction_info")
+    part = F.pmod(F.xxhash64(*events.columns), F.lit(2))
+    for k, name in enumerate(("loaded", "streamed")):
+        events.filter(part == k).coalesce(1).write.parquet(f"{scratch_dir}/{name}/interaction_info.parquet")
+    lake = f"{scratch_dir}/lake"
+    B.load_bronze_interactions_job(spark, f"{scratch_dir}/loaded", lake, ts)
+    got = S.stream_interactions_bronze(spark, f"{scratch_dir}/streamed", lake, ts, folder_per_table=True)
+    want = bronze_accepted(events, INTERACTIONS, ts)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
