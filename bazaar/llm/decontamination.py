@@ -1,8 +1,9 @@
 """Find training documents that hold test items, also if edited.
 
-The word trigrams of the test items are the seeds: documents that hold one are aligned
-with its item by the Smith-Waterman algorithm, word by word, and score the share of the
-item that the best local alignment recovers."""
+Word trigrams of the test items are the seeds. One that few items have is enough to align
+a document with an item; of common ones, a document must share several. The Smith-Waterman
+algorithm then aligns both word by word, and the document scores the share of the item that
+the best local alignment recovers."""
 
 from __future__ import annotations
 
@@ -13,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import read_documents
+from bazaar.llm.common import read_documents, stored
 from bazaar.llm.hashing import SEPARATED, word_hashes, word_ngrams
 
 
@@ -33,43 +34,86 @@ def align(text: np.ndarray, item: np.ndarray, match: int = 2, miss: int = -1, ga
     return best, end
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions from each start on, one span after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 class ItemIndex:
-    """The items that hold a word trigram, looked up for all trigrams of a text at once."""
+    """Finds the items that a text may hold, for all trigrams of the text at once.
+
+    A trigram that at most ``RARE`` items have counts double, and an item needs a count of
+    two. Items of fewer than ``SHORT`` trigrams need one, as an edit leaves them few."""
+
+    RARE, SHORT = 10, 12
 
-    def __init__(self, texts: list[str]) -> None:
+    def __init__(self, texts: list[str], least_score: float) -> None:
         self.words = [word_hashes(text, SEPARATED)[0] for text in texts]
         grams = [np.unique(word_ngrams(words, 3)) for words in self.words]
-        owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        per_item = np.array([len(g) for g in grams], np.int64)
+        self.needed = np.where(per_item < self.SHORT, 1, 2)
         grams = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(grams, kind="stable")
-        self.owners = owners[order]
-        self.seeds, self.starts = np.unique(grams[order], return_index=True)
-        self.ends = np.append(self.starts[1:], len(grams))
+        self.owners = np.repeat(np.arange(len(per_item)), per_item)[order]
+        self.seeds, self.starts, self.counts = np.unique(grams[order], return_index=True, return_counts=True)
         self.gate = np.zeros(1 << 20, bool)
         self.gate[self.seeds & np.uint64((1 << 20) - 1)] = True
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
+        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.vocabulary, self.terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.words]), return_inverse=True)
+        # An alignment that scores enough matches this many words, within a passage of this length.
+        self.matches = np.ceil(least_score * self.lengths - 1e-9).astype(np.int64)
+        self.reach = np.ceil((3 - 2 * least_score) * self.lengths).astype(np.int64)
 
     def sharing(self, words: np.ndarray) -> np.ndarray:
-        """Numbers of the items that share a trigram with a text."""
+        """Numbers of the items that share enough seeds with a text."""
         grams = word_ngrams(words, 3)
         grams = np.unique(grams[self.gate[grams & np.uint64((1 << 20) - 1)]])
         at = np.minimum(np.searchsorted(self.seeds, grams), len(self.seeds) - 1)
         at = at[self.seeds[at] == grams]
-        return np.unique(np.concatenate([self.owners[:0], *[self.owners[self.starts[i]:self.ends[i]] for i in at]]))
+        counts = self.counts[at]
+        items, which = np.unique(self.owners[spans(self.starts[at], counts)], return_inverse=True)
+        return items[np.bincount(which, np.repeat(np.where(counts <= self.RARE, 2, 1), counts), len(items)) >= self.needed[items]]
+
+    def passages(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, start and end of the part of a text where the item can score enough."""
+        items = self.sharing(words)
+        if not len(items):
+            return
+        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        at = np.where(self.vocabulary[at] == words, at, len(self.vocabulary))
+        present = np.zeros(len(self.vocabulary) + 1, bool)
+        present[at] = True
+        lengths = self.lengths[items]
+        found = np.add.reduceat(present[self.terms[spans(self.begins[items], lengths)]].astype(np.int64), np.cumsum(lengths) - lengths)
+        present[:] = False
+        for i in items[found >= self.matches[items]]:
+            own = self.terms[self.begins[i]:self.begins[i] + self.lengths[i]]
+            present[own] = True
+            hits = np.concatenate([[0], np.cumsum(present[at])])
+            present[own] = False
+            reach = min(int(self.reach[i]), len(words))
+            places = np.flatnonzero(hits[reach:] - hits[:len(hits) - reach] >= self.matches[i])
+            if len(places):
+                yield int(i), int(places[0]), int(places[-1]) + reach
 
 
 def contaminated(docs: DataFrame, items: DataFrame, least_score: float = 0.5, items_per_block: int = 50_000) -> DataFrame:
     """``doc_id``, ``item_id``, ``score``, ``start`` and ``end`` (in words) of every document
     that holds ``least_score`` or more of an item of ``items`` (``item_id``, ``text``).
 
-    A score of 1 is a verbatim copy; each changed word costs about 1.5 words. Every document
-    that shares three words in a row with an item is judged by itself, so an item stays
-    findable however often it leaked, verbatim or edited. Items go out to the tasks in blocks of ``items_per_block``. Items with fewer
+    A score of 1 is a verbatim copy; each changed word costs about 1.5 words. Seeds are
+    rare or common among items, not documents, so an item stays findable however often it
+    leaked, verbatim or edited. Items go out to the tasks in blocks of ``items_per_block``. Items with fewer
     than three words, and rows with a null id or text, match nothing; repeated rows give
     one result."""
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
     items = items.select("item_id", "text").filter("item_id IS NOT NULL AND text IS NOT NULL").dropDuplicates(["item_id"])
     blocks = max(1, -(-items.count() // items_per_block))
-    found = [_contaminated_by(docs, items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b), least_score)
+    if blocks == 1:
+        return _contaminated_by(docs, items, least_score)
+    # Each block's result is stored before the next block of items is fetched.
+    found = [stored(_contaminated_by(docs, items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b), least_score))
              for b in range(blocks)]
     result = found[0]
     for more in found[1:]:
@@ -81,7 +125,7 @@ def _contaminated_by(docs: DataFrame, items: DataFrame, least_score: float) -> D
     doc_type, item_type = dict(docs.dtypes)["doc_id"], dict(items.dtypes)["item_id"]
     result = f"doc_id {doc_type}, item_id {item_type}, score double, start int, end int"
     rows = items.toPandas()
-    names, index = rows["item_id"].tolist(), ItemIndex(rows["text"].tolist())
+    names, index = rows["item_id"].tolist(), ItemIndex(rows["text"].tolist(), least_score)
     if not len(index.seeds):
         return docs.sparkSession.createDataFrame([], result)
 
@@ -90,16 +134,12 @@ def _contaminated_by(docs: DataFrame, items: DataFrame, least_score: float) -> D
             out = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 words = word_hashes(text, SEPARATED)[0]
-                for i in index.sharing(words):
-                    own = index.words[i]
-                    least = least_score * 2 * len(own)
-                    # No alignment scores more than two for each word of the item that the text has.
-                    if 2 * np.isin(own, words).sum() < least:
-                        continue
-                    best, end = align(words, own)
-                    if best >= least:
-                        back, length = align(words[:end][::-1], own[::-1])
-                        out.append((doc, names[i], best / (2 * len(own)), end - length, end))
+                for i, start, stop in index.passages(words):
+                    own, part = index.words[i], words[start:stop]
+                    best, end = align(part, own)
+                    if best >= least_score * 2 * len(own):
+                        back, length = align(part[:end][::-1], own[::-1])
+                        out.append((doc, names[i], best / (2 * len(own)), start + end - length, start + end))
             yield pd.DataFrame(out, columns=["doc_id", "item_id", "score", "start", "end"])
 
     return docs.mapInPandas(score, result).dropDuplicates(["doc_id", "item_id"])

@@ -16,7 +16,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2^64; the longest table so far is kept."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         table = np.full(max(n, 1 << 16), base, np.uint64)
         table[0] = 1
         _powers[base] = np.multiply.accumulate(table)

@@ -12,21 +12,56 @@ from pyspark.sql import functions as F
 from bazaar.llm.common import broadcast_small, stored
 
 
-def call_levels(calls: DataFrame) -> DataFrame:
+def _levels_in_one_pass(callers: DataFrame) -> DataFrame:
+    """Levels of all calls of a conversation, found in one row.
+
+    ``callers`` has ``conv_id``, ``call_id`` and ``uses``. Round r gives level r to the calls
+    whose last dependency got its level in the round before, until a round places none."""
+    together = callers.groupBy("conv_id").agg(F.collect_list(F.struct("call_id", "uses")).alias("calls"))
+    ids = F.transform("calls", lambda c: c["call_id"])
+    # Places of the used calls among those that use something themselves; 0 stands for all others.
+    places = F.transform("calls", lambda c: F.transform(c["uses"], lambda u: F.array_position("ids", u).cast("int")))
+    level_of = lambda levels, place: F.when(place == 0, 0).otherwise(F.get(levels, place - 1))
+
+    def place_next(levels: Column, round_: Column) -> Column:
+        step = F.transform("places", lambda own, i: F.coalesce(F.get(levels, i), F.when(
+            F.forall(own, lambda p: level_of(levels, p).isNotNull()), round_)))
+        ended = (round_ > 1) & ~F.coalesce(F.array_contains(levels, round_ - 1), F.lit(False))
+        return F.when(ended, levels).otherwise(step)
+
+    unknown = F.transform("ids", lambda _: F.lit(None).cast("int"))
+    levels = F.aggregate(F.sequence(F.lit(1), F.size("ids")), unknown, place_next)
+    return (together.withColumn("ids", ids).withColumn("places", places).withColumn("levels", levels)
+            .select("conv_id", F.inline(F.arrays_zip("ids", "levels"))).toDF("conv_id", "call_id", "level"))
+
+
+def call_levels(calls: DataFrame, most_at_once: int = 2_000) -> DataFrame:
     """``conv_id``, ``call_id`` and ``level`` of the calls that the order of turns puts wrong.
 
     Where calls only use earlier ones, the order by ``turn`` and ``call_id`` already has each
-    call behind those it uses, so long conversations cost no rounds. In the other conversations a
-    call's level is one more than the highest of those it uses; calls that use nothing are at
-    level 0 and aren't listed. Each round places the calls whose last dependency has a level.
-    Uses of unknown calls don't count. Calls in a cycle, or behind one, get a null level."""
+    call behind those it uses. In the other conversations a call's level is one more than the
+    highest of those it uses; calls that use nothing are at level 0 and aren't listed. Uses of
+    unknown calls don't count. Calls in a cycle, or behind one, get a null level.
+
+    A conversation of up to ``most_at_once`` uses is ordered in one pass. Longer ones stay
+    spread over the tasks and take a round of joins per level."""
     key = ["conv_id", "call_id"]
     place = F.struct("turn", "call_id")
     used = calls.select("conv_id", F.col("call_id").alias("use"), place.alias("used_place"))
     edges = stored(calls.select(*key, place.alias("place"), F.explode("uses").alias("use")).distinct()
                    .join(used, ["conv_id", "use"]).select(*key, "use", (F.col("used_place") >= F.col("place")).alias("late")))
-    tangled = broadcast_small(stored(edges.filter("late").select("conv_id").distinct()))
-    waiting = stored(edges.join(tangled, "conv_id", "left_semi").drop("late"))
+    tangled = stored(edges.groupBy("conv_id").agg(F.max("late").alias("late"), F.count(F.lit(1)).alias("total"))
+                     .filter("late").select("conv_id", (F.col("total") > most_at_once).alias("long")))
+    short = edges.join(broadcast_small(tangled.filter("NOT long")), "conv_id", "left_semi")
+    levels = _levels_in_one_pass(short.groupBy(*key).agg(F.collect_list("use").alias("uses")))
+    long = tangled.filter("long")
+    return levels if long.isEmpty() else levels.unionByName(_levels_by_rounds(edges.join(long, "conv_id", "left_semi").drop("late")))
+
+
+def _levels_by_rounds(edges: DataFrame) -> DataFrame:
+    """Levels of calls from rows (``conv_id``, ``call_id``, ``use``), one job per level."""
+    key = ["conv_id", "call_id"]
+    waiting = stored(edges)
     levels, level, left = waiting.select(*key, F.lit(0).alias("level")).limit(0), 0, waiting.count()
     while left:
         level += 1

@@ -255,6 +255,28 @@ def test_equally_edited_copies_are_found_beside_a_verbatim_one(spark):
     assert sorted(r.doc_id for r in got) == list(range(101))
 
 
+def test_matches_equal_those_of_aligning_everything(spark):
+    # Made-up items from a small vocabulary, so that most share common trigrams; every fifth word of the copies is changed.
+    pick = random.Random(8)
+    prose = lambda n: [f"w{int(pick.paretovariate(0.7)) % 60}" for _ in range(n)]
+    items = [prose(pick.randint(4, 40)) for _ in range(60)]
+    docs = [prose(pick.randint(0, 80)) + [w if k % 5 else "zz" for k, w in enumerate(items[i % 60])] + prose(pick.randint(0, 300)) for i in range(90)]
+    got = decontamination.contaminated(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string"),
+                                       spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    hashed = lambda words: decontamination.word_hashes(" ".join(words), decontamination.SEPARATED)[0]
+    trigrams = lambda words: {tuple(words[i:i + 3]) for i in range(len(words) - 2)}
+    rare = lambda t: sum(t in trigrams(i) for i in items) <= 10
+    want = {}
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            shared = trigrams(doc) & trigrams(item)
+            if len(shared) >= 2 or shared and (len(trigrams(item)) < 12 or any(map(rare, shared))):
+                best = decontamination.align(hashed(doc), hashed(item))[0] / (2 * len(item))
+                if best >= 0.5:
+                    want[d, i] = best
+    assert {(r.doc_id, r.item_id): r.score for r in got.collect()} == pytest.approx(want) and len(want) > 80
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
     assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in docs.collect())
@@ -278,6 +300,19 @@ def test_mix_meets_its_targets(spark, docs):
         assert abs(sum(r.taken for r in own) - target) <= max(r.size for r in own)
 
 
+def test_longer_documents_are_likelier_drawn(spark):
+    # Made-up sizes. Equal sources draw by themselves, so together they show how often each size is taken.
+    sizes = stored(spark.range(8000).selectExpr("id AS doc_id", "concat('s', id % 20) AS source", "IF(id < 4000, 50L, 1000L) AS size"))
+    targets = stored(mixing.source_targets(sizes, weights=(1,), share=0.5))
+    for rows_per_block in (50_000, 50):
+        got = mixing.pareto_mix(sizes, targets, rows_per_block=rows_per_block).groupBy("size").agg(F.avg("copies"), F.max("copies")).collect()
+        share = {r["size"]: r[1] for r in got}
+        prefers = {n: n / (n + 500) for n in share}
+        mean = (50 * prefers[50] + 1000 * prefers[1000]) / 1050
+        assert share == pytest.approx({n: 0.5 + 0.4 * (prefers[n] - mean) for n in share}, abs=0.04)
+        assert {r[2] for r in got} == {1}
+
+
 def test_shards_hold_equal_texts_together(spark, docs):
     got = sharding.shard_documents(docs, shards=5).collect()
     text = {r.doc_id: r.text or "" for r in docs.collect()}

@@ -3,6 +3,9 @@
 import json
 import random
 
+import pytest
+
+from bazaar.llm import tool_calls
 from bazaar.llm.tool_calls import link_tool_calls
 
 CALLS = "conv_id long, call_id string, turn long, tool string, arguments string, uses array<string>"
@@ -27,7 +30,10 @@ def test_links_order_and_problems(spark):
     assert json.loads(got[1, "a"].json)["result"] == "two"
 
 
-def test_random_uses_come_first(spark):
+@pytest.mark.parametrize("most_at_once", [2_000, 0])
+def test_random_uses_come_first(spark, monkeypatch, most_at_once):
+    plain = tool_calls.call_levels
+    monkeypatch.setattr(tool_calls, "call_levels", lambda calls: plain(calls, most_at_once))
     rng = random.Random(5)
     names = [f"c{i}" for i in range(30)]
     calls = [(conv, name, rng.randrange(30), "add", '{"a": 1}', rng.sample(names[:i], min(i, 2))) for conv in range(6)
@@ -38,3 +44,7 @@ def test_random_uses_come_first(spark):
     place = {(r.conv_id, r.call_id): (r.level, r.turn, r.call_id) for r in rows}
     assert len(place) == len(calls)
     assert all(place[conv, use] < place[conv, name] for conv, name, *_, uses in calls for use in uses)
+    levels = {}
+    for conv, name, *_, uses in calls:
+        levels[conv, name] = 1 + max(levels[conv, use] for use in uses) if uses else 0
+    assert {k: v[0] for k, v in place.items()} == levels
