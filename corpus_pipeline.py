@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm import decontamination, mixing, near_duplicates, sharding, toxicity
-from bazaar.llm.common import broadcast_small, read_documents, stored
+from bazaar.llm.common import broadcast_small, free_name, read_documents, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that aren't toxic, by a model of the labelled ones."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    scored = docs.withColumn("_toxicity", toxicity.toxic_spans(F.col("text"), model)["score"])
-    return scored.filter(F.col("_toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    scored = docs.withColumn(score, toxicity.toxic_spans(F.col("text"), model)["score"])
+    return scored.filter(F.col(score) < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -37,10 +38,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; rows that repeat an id are drawn alike."""
-    copies = broadcast_small(stored(mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id"))
-                                    .agg(F.max("copies").alias("_copies")).filter("_copies > 0")))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns))
+    own, copies, copy = (free_name(docs, name) for name in ("own_id", "copies", "copy"))
+    taken = broadcast_small(stored(mixing.mix_sources(docs).groupBy(F.col("doc_id").alias(own))
+                                   .agg(F.max("copies").alias(copies)).filter(F.col(copies) > 0)))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col(own)))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))).select(*docs.columns))
 
 
 def shard(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
