@@ -82,26 +82,45 @@ def _surprise(hits: int, others: int, rows: int, other_rows: int) -> float:
     return hits * np.log(hits / n / rate) + (others * np.log(others / n / (1 - rate)) if others else 0.0)
 
 
-def informative_features(toxic: list[set[str]], clean: list[set[str]]) -> set[str]:
-    """Features that mark toxic documents beyond chance.
+def _kind(feature: str) -> str | int:
+    """Words, or prefixes of one length."""
+    return "=" if feature[0] == "=" else len(feature)
+
+
+def _document_counts(documents: list[set[str]], wanted: set[str] | None = None) -> Counter:
+    """In how many documents, given by their words, each feature occurs: the ``wanted``
+    ones, or all that occur in more than one."""
+    counts = Counter(f for words in documents for f in {f for w in words for f in features(w) if wanted is None or f in wanted})
+    return counts if wanted is not None else Counter({f: n for f, n in counts.items() if n > 1})
+
 
-    As many clean documents as there are toxic ones serve as decoys: a feature counts if
-    it scores above every feature of the decoys. The level is
+def _beyond_chance(toxic: list[set[str]], clean: list[set[str]], most_decoys: int = 5) -> set[str]:
+    """Features that mark the ``toxic`` documents more than any feature marks decoys.
+
+    Decoys are groups of as many clean documents as there are toxic ones. The level is
     found for words and for each prefix length by itself, so it suits every sample size."""
     size = min(len(toxic), len(clean) // 2)
-    groups = toxic, clean[:size], clean[size:]
-    found_in = [Counter(f for words in group for f in {f for w in words for f in features(w)}) for group in groups[:2]]
-    wanted = {f for counts in found_in for f, n in counts.items() if n > 1}
-    rest = Counter(f for words in groups[2] for f in {f for w in words for f in features(w) if f in wanted})
-    kinds: dict = {}
-    for f in wanted:
-        real, decoy = (_surprise(n[f], rest[f], len(g), len(groups[2])) if n[f] > 1 else 0.0 for n, g in zip(found_in, groups))
-        kinds.setdefault("=" if f[0] == "=" else len(f), []).append((real, decoy, f))
-    found = set()
-    for scored in kinds.values():
-        false = np.sort([decoy for _, decoy, _ in scored])
-        level = max(LEAST_SURPRISE, float(false[-1]) if len(false) else 0.0)
-        found.update(f for real, _, f in scored if real > level)
+    groups = min(most_decoys, len(clean) // 2 // size) if size else 0
+    real, decoys = _document_counts(toxic), [_document_counts(clean[i * size:(i + 1) * size]) for i in range(groups)]
+    others = clean[groups * size:]
+    rest, level = _document_counts(others, set().union(*decoys)), {}
+    for decoy in decoys:
+        for f, n in decoy.items():
+            level[_kind(f)] = max(level.get(_kind(f), LEAST_SURPRISE), _surprise(n, rest[f], size, len(others)))
+    rest = _document_counts(clean, set(real))
+    return {f for f, n in real.items() if _surprise(n, rest[f], len(toxic), len(clean)) > level.get(_kind(f), LEAST_SURPRISE)}
+
+
+def informative_features(toxic: list[set[str]], clean: list[set[str]]) -> set[str]:
+    """Features that mark toxic documents beyond chance, from the words of each document.
+
+    They are found in rounds. Each looks only at the toxic documents that no feature so far
+    explains, so the insults of a small language stand out once the common ones are known."""
+    found, more = set(), {""}
+    while more and len(toxic) > 1:
+        more = _beyond_chance(toxic, clean)
+        found |= more
+        toxic = [words for words in toxic if not any(f in more for w in words for f in features(w))]
     return found
 
 
