@@ -236,3 +236,8 @@ def test_published_view_follows_silver(spark, scratch_dir):
 def test_export_of_an_empty_gold_table_is_empty(spark, scratch_dir):
     empty = G.gold_behavior(G.silver_frames(spark, data_dir("odd"), TS)).limit(0)
     assert G.gold_monthly_export(Lake(spark, scratch_dir), empty).collect() == []
+
+
+def test_a_load_moves_its_rows_once(spark):
+    staged = B.stage_bronze(raw_table(spark, data_dir("sf0.001"), "interaction_info"), BY_NAME["interaction_info"], TS)
+    assert staged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
