@@ -115,3 +115,12 @@ def test_stream_adds_to_the_loaded_table(spark, scratch_dir):
     got = S.stream_interactions_bronze(spark, f"{scratch_dir}/streamed", lake, ts, folder_per_table=True)
     want = bronze_accepted(events, INTERACTIONS, ts)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_streams_read_a_table_that_is_a_folder_of_files(spark, scratch_dir):
+    ts = dt.datetime(2026, 1, 2)
+    events = raw_table(spark, data_dir("odd"), "interaction_info")
+    events.repartition(3).write.parquet(f"{scratch_dir}/landing/interaction_info.parquet")
+    got = S.stream_interactions_bronze(spark, f"{scratch_dir}/landing", f"{scratch_dir}/lake", ts)
+    want = bronze_accepted(events, INTERACTIONS, ts)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
