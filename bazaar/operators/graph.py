@@ -33,10 +33,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative
     weight; nodes without out-edges spread theirs evenly; every node also receives
     ``(1 - damping) / N``. Scores sum to 1. Stops when the L1 change of a round is below
     ``relative_error`` of an even share; raises if ``max_iter`` rounds don't get there."""
-    nodes = nodes.select("node").distinct().checkpoint()
-    n = nodes.count()
+    # Rounds run on numbers, as every edge moves in each of them.
+    numbers = nodes.select("node").distinct().withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    n = numbers.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+        return numbers.select("node", F.lit(None).cast("double").alias("rank"))
+    nodes = numbers.select(F.col("_id").alias("node"))
+    edges = (edges.join(numbers.select(F.col("node").alias("src"), F.col("_id").alias("_src")), "src")
+             .join(numbers.select(F.col("node").alias("dst"), F.col("_id").alias("_dst")), "dst")
+             .select(F.col("_src").alias("src"), F.col("_dst").alias("dst"), "weight"))
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     moves = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"),
                                           F.lit(False).alias("self"))
@@ -50,7 +55,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative
                      F.lit(1.0 / n).alias("rank")).checkpoint())
     for i in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling / n
-        flows = paths.join(ranks.withColumnRenamed("node", "src"), "src")
+        # A broadcast would send all ranks through the driver in every round.
+        flows = paths.join(ranks.withColumnRenamed("node", "src").hint("shuffle_hash"), "src")
         new = (flows.groupBy(F.col("dst").alias("node"))
                .agg(F.max(F.when(F.col("self"), F.col("_dangling"))).alias("_dangling"),
                     F.max(F.when(F.col("self"), F.col("rank"))).alias("_old"),
@@ -65,7 +71,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative
             break
     else:
         raise RuntimeError(f"ranks still change after {max_iter} rounds")
-    return ranks.select("node", "rank")
+    return ranks.join(numbers, ranks["node"] == numbers["_id"]).select(numbers["node"], "rank")
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:

@@ -128,3 +128,14 @@ def test_unfinished_ranks_raise(spark):
     nodes = spark.range(1, 4).withColumnRenamed("id", "node")
     with pytest.raises(RuntimeError):
         pagerank(nodes, edges, max_iter=2)
+
+
+def test_ranks_do_not_pass_through_the_driver(spark, monkeypatch):
+    from bazaar.operators import graph
+
+    plans, keep = [], graph._keep
+    monkeypatch.setattr(graph, "_keep", lambda df, i: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df, i))
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 2), ("c", "b", 1)], "src string, dst string, weight long")
+    ranks = graph.pagerank(spark.createDataFrame([("a",), ("b",), ("c",)], "node string"), edges).collect()
+    assert sum(r["rank"] for r in ranks) == pytest.approx(1) and {r["node"] for r in ranks} == {"a", "b", "c"}
+    assert plans and not any("Broadcast" in plan for plan in plans)
