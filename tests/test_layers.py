@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.plans import gold as G
 from bazaar.plans import runs as P
@@ -241,3 +242,22 @@ def test_export_of_an_empty_gold_table_is_empty(spark, scratch_dir):
 def test_a_load_moves_its_rows_once(spark):
     staged = B.stage_bronze(raw_table(spark, data_dir("sf0.001"), "interaction_info"), BY_NAME["interaction_info"], TS)
     assert staged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_a_load_moves_only_rows_of_repeated_keys(spark, scratch_dir, monkeypatch):
+    spec, key = BY_NAME["user_info"], "{:08X}-0000-0000-0000-000000000000".format
+    # Made-up accounts: 1 comes twice, 2 with two ages, once in lower case, and two have no proper key.
+    rows = [(key(i), 30) for i in range(500, 0, -1)] + [(key(1), 30), (key(2).lower(), 31), (None, 40), (None, 40), ("x", 40)]
+    raw = spark.createDataFrame(rows, "user_id string, age smallint").coalesce(1)
+    raw = raw.select(*[(F.col(c) if c in raw.columns else F.lit(None)).cast(t).alias(c) for c, t in spec.columns])
+    found = []
+    for name, most in (("apart", 100), ("together", 0)):
+        monkeypatch.setattr(B, "MOST_REPEATED_KEYS", most)
+        lake = Lake(spark, f"{scratch_dir}/{name}")
+        result = B.load_bronze_table(raw, spec, lake, TS)
+        assert (result.rows_read, result.rows_loaded, result.rows_rejected) == (505, 499, 4)
+        found.append([r.user_id for r in B.read_bronze(lake, "user_info").collect()])
+        assert {(r.reject_reason, r.rows) for r in B.read_quarantine(lake, "user_info").collect()} == {
+            (B.CONFLICT_REASON, 1), ("user_id is not a GUID", 2), ("user_id is not a GUID", 1)}
+    assert sorted(found[0]) == sorted(found[1])
+    assert [u for u in found[0] if u != key(1)] == [key(i) for i in range(500, 2, -1)]
