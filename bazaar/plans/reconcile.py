@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bazaar.plans.dashboard import combine_single_rows
 from bazaar.plans.gold import gold_behavior, silver_frames
 from bazaar.schemas import BY_NAME
-from bazaar.sources.bronze import bronze_accepted, default_load_ts, new_version
+from bazaar.sources.bronze import accepted_events, bronze_accepted, default_load_ts, new_version
 from bazaar.sources.raw import raw_table
 from bazaar.sources.storage import Lake
 
@@ -76,7 +76,7 @@ def _gold_inputs(spark: SparkSession, source_dir: str, load_ts: dt.datetime | No
     load_ts = load_ts or default_load_ts()
     silver = silver_frames(spark, source_dir, load_ts)
     gold = gold_behavior(silver)
-    bronze_i = bronze_accepted(raw_table(spark, source_dir, "interaction_info"), BY_NAME["interaction_info"], load_ts)
+    bronze_i = accepted_events(spark, source_dir, load_ts)
     bronze_p = bronze_accepted(raw_table(spark, source_dir, "purchase_info"), BY_NAME["purchase_info"], load_ts)
     return bronze_i, bronze_p, gold
 

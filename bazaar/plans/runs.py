@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.plans.audits import bronze_quality_report
-from bazaar.plans.gold import gold_behavior, publish_gold
+from bazaar.plans.gold import catalog, gold_behavior, publish_gold
 from bazaar.plans.reconcile import gold_signoff
 from bazaar.plans.silver import load_silver, read_silver, silver_schema
 from bazaar.schemas import ALL_TABLES
@@ -115,7 +115,9 @@ def medallion_refresh(spark: SparkSession, source_dir: str, root: str | None = N
         lake.write(report.coalesce(1), "reports", "bronze_quality", new_version(load_ts))
 
     def build_gold() -> None:
-        lake.write(gold_behavior({s.name: read_silver(lake, s.name) for s in ALL_TABLES}), "gold", "behavior", new_version(load_ts))
+        silver = {s.name: read_silver(lake, s.name) for s in ALL_TABLES}
+        products = silver["product_info"]
+        lake.write(gold_behavior(silver | {"product_info": catalog(products, products)}), "gold", "behavior", new_version(load_ts))
 
     def sign_off() -> None:
         report = gold_signoff(bronze("interaction_info"), bronze("purchase_info"), lake.read("gold", "behavior"))

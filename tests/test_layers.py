@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -261,3 +262,16 @@ def test_a_load_moves_only_rows_of_repeated_keys(spark, scratch_dir, monkeypatch
             (B.CONFLICT_REASON, 1), ("user_id is not a GUID", 2), ("user_id is not a GUID", 1)}
     assert sorted(found[0]) == sorted(found[1])
     assert [u for u in found[0] if u != key(1)] == [key(i) for i in range(500, 2, -1)]
+
+
+def test_gold_moves_its_events_once_even_if_no_table_is_small(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        G.gold_behavior(G.silver_frames(spark, data_dir("sf0.001"), TS)).createOrReplaceTempView("gold_to_explain")
+        plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM gold_to_explain").first()[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = [step for step in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", step.strip()) and "dwell_time_ms" in step and "_visit" in step]
+    assert len(moved) == 1
+    assert not re.search(r"\) Exchange\nInput [^\n]*dwell_time_ms[^\n]*device_type", plan)
