@@ -111,7 +111,7 @@ def medallion_refresh(spark: SparkSession, source_dir: str, root: str | None = N
             raise RuntimeError(f"bronze load failed for {[r.table_name for r in failed]}: {failed[0].error}")
 
     def audit() -> None:
-        report = bronze_quality_report({s.name: bronze(s.name) for s in ALL_TABLES})
+        report = bronze_quality_report({s.name: bronze(s.name) for s in ALL_TABLES}, events_unique=True)
         lake.write(report.coalesce(1), "reports", "bronze_quality", new_version(load_ts))
 
     def build_gold() -> None:
