@@ -72,10 +72,10 @@ def gold_signoff(bronze_interactions: DataFrame, bronze_purchases: DataFrame, go
 
 # ---------------------------------------------------------------- jobs over a landing folder
 
-def _gold_inputs(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None):
+def _gold_inputs(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None, few_columns: bool = True):
     load_ts = load_ts or default_load_ts()
     silver = silver_frames(spark, source_dir, load_ts)
-    gold = gold_behavior(silver)
+    gold = gold_behavior(silver, few_columns)
     bronze_i = accepted_events(spark, source_dir, load_ts)
     bronze_p = bronze_accepted(raw_table(spark, source_dir, "purchase_info"), BY_NAME["purchase_info"], load_ts)
     return bronze_i, bronze_p, gold
@@ -103,7 +103,7 @@ def gold_signoff_report_job(spark: SparkSession, source_dir: str, root: str | No
     """Materialise Gold once, evaluate the four checks over it and store the report."""
     lake = Lake(spark, root)
     load_ts = default_load_ts()
-    bronze_i, bronze_p, gold = _gold_inputs(spark, source_dir, load_ts)
+    bronze_i, bronze_p, gold = _gold_inputs(spark, source_dir, load_ts, few_columns=False)
     gold_path = lake.write(gold, "gold", "behavior", new_version(load_ts))
     stored_gold = spark.read.parquet(gold_path)
     lake.write(gold_signoff(bronze_i, bronze_p, stored_gold).coalesce(1), "reports", "gold_signoff", new_version(load_ts))

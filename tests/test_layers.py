@@ -73,6 +73,12 @@ def test_gold_matches_reference_sql(spark, folder):
     assert_same_rows(gold, G.gold_behavior_sql(TS_SQL), src)
 
 
+def test_gold_for_a_few_columns_has_the_same_rows(spark):
+    gold = G.gold_behavior(G.silver_frames(spark, data_dir("odd"), TS), few_columns=True)
+    assert gold.columns == list(G.GOLD_COLUMNS)
+    assert_same_rows(gold, G.gold_behavior_sql(TS_SQL), data_dir("odd"))
+
+
 def test_silver_keeps_bronze_row_counts(spark, scratch_dir):
     counts = {r.table_name: r.rows_written for r in S.load_silver_all_job(spark, data_dir("odd"), scratch_dir, TS).collect()}
     lake = Lake(spark, scratch_dir)
